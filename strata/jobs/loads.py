@@ -150,8 +150,9 @@ def create_or_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         return upsert_scd1(target, rows, KEY)
 
     create_or_merge_table(table, first, merge)
-    create_or_merge_table(table, later, merge)
-    create_or_merge_table(table, later, merge)
+    second = create_or_merge_table(table, later, merge)
+    # A third run replays the second run's id: its version is complete, so nothing is written.
+    create_or_merge_table(table, later, merge, version=second)
     return table.read()
 
 
