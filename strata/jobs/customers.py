@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import hashing
@@ -95,23 +95,31 @@ def merge_expire_on_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_late_arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed applied arrival by arrival (late rows included) to a versioned dimension.
-
-    Each step merges the rows of one file arrival into the dimension written by the previous
-    step and writes the result as the step's version; a replayed step is skipped. The merge
-    rebuilds touched customers from their stored versions plus the new rows, which is exact
-    because a type-2 version keeps the state that opened it.
+    """The feed applied arrival by arrival (late rows included); returns the last step's
+    dimension.
+
+    Step k (the k-th distinct file arrival) rebuilds every customer it touches from the
+    original dimension rows plus all feed rows of steps up to k, so a late row lands where its
+    time puts it. All steps are computed in one pass and written as one folder per step
+    (``step=k``) in a single job; rewriting a step writes the same rows, and the dimension after
+    any step is readable with ``dimension_at_step``.
     """
     feed = _feed(spark, tables_dir)
-    table = VersionedTable(spark, f"{new_workspace(spark, 'scd2_steps')}/customer_dim")
-    table.write(_dim(spark, tables_dir).select(*cd.DIM_COLUMNS), version=0)
-    arrivals = [
-        r["t"] for r in feed.select(F.unix_micros("file_arrival").alias("t")).distinct().orderBy("t").collect()
-    ]
-    for step, micros in enumerate(arrivals, start=1):
-        rows = feed.where(F.col("file_arrival") == ts_literal(from_micros(micros)))
-        table.write(cd.apply_feed(table.read(step - 1), rows, batch_id=step), version=step)
-    return table.read()
+    path = f"{new_workspace(spark, 'scd2_steps')}/customer_dim_steps"
+    base = _dim(spark, tables_dir).select(*cd.DIM_COLUMNS)
+    steps = arrival_steps(feed)
+    cd.step_deltas(base, feed, steps).write.partitionBy("step").mode("overwrite").parquet(path)
+    return cd.dimension_at_step(base, spark.read.parquet(path))
+
+
+def arrival_steps(feed: DataFrame) -> DataFrame:
+    """Step number (from 1) of each distinct file arrival, in arrival order.
+
+    One row per distinct arrival time, a table bounded by how often files land, numbered
+    with a single-partition window.
+    """
+    arrivals = feed.select("file_arrival").distinct()
+    return arrivals.select("file_arrival", F.row_number().over(Window.orderBy("file_arrival")).alias("step"))
 
 
 def customer_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

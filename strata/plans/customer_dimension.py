@@ -115,6 +115,82 @@ def apply_feed(dim: DataFrame, feed: DataFrame, batch_id: int) -> DataFrame:
     return keep.unionByName(rebuilt)
 
 
+def apply_from_log(
+    current: DataFrame, base: DataFrame, log: DataFrame, changes: DataFrame, batch_id: int
+) -> DataFrame:
+    """Merges one batch of ``changes`` into ``current`` by rebuilding each touched customer from
+    its full retained history: its ``base`` dimension rows plus every ``log`` row (the log must
+    already hold ``changes``). Versions alone are not enough, because a state that equalled its
+    predecessor was absorbed and must reappear when a late row lands between them."""
+    touched = touched_keys(usable_feed(changes), [KEY])
+    keep = current.join(touched, on=KEY, how="left_anti").select(*DIM_COLUMNS)
+    base_t = base.join(touched, on=KEY, how="left_semi")
+    log_t = log.join(touched, on=KEY, how="left_semi")
+    return keep.unionByName(apply_feed(base_t, log_t, batch_id))
+
+
+def step_deltas(base: DataFrame, feed: DataFrame, steps: DataFrame) -> DataFrame:
+    """The dimension after every arrival step, as per-step deltas, computed in one pass.
+
+    ``steps`` maps each ``file_arrival`` to its step number. At step k a touched customer is
+    rebuilt from its ``base`` rows plus its feed rows of steps up to k, exactly as a merge run
+    at that step would; the delta of step k holds the full version list of every customer
+    touched at k. Each (customer, step) is an independent history, so a customer touched at
+    many steps spreads over many tasks.
+    """
+    usable = usable_feed(feed).join(F.broadcast(steps), on="file_arrival", how="inner")
+    touches = usable.select(KEY, F.col("step").alias("_at")).distinct()
+    entries = usable.join(touches, on=KEY, how="inner").where(F.col("step") <= F.col("_at"))
+    feed_log = entries.select(
+        *FEED_COLUMNS,
+        "_at",
+        F.col("load_date").alias("_time"),
+        F.lit(1).alias("_src"),
+        "file_arrival",
+        "source_file",
+        F.lit(None).cast("string").alias("_sk"),
+        F.lit(None).cast("long").alias("_batch"),
+    )
+    base_log = base.join(touches, on=KEY, how="inner").select(
+        *FEED_COLUMNS,
+        "_at",
+        F.col("effective_date").alias("_time"),
+        F.lit(0).alias("_src"),
+        F.lit(None).cast("timestamp").alias("file_arrival"),
+        F.lit(None).cast("string").alias("source_file"),
+        F.col("surrogate_key").alias("_sk"),
+        F.col("batch_id").alias("_batch"),
+    )
+    versions = scd2_versions(
+        base_log.unionByName(feed_log),
+        [KEY, "_at"],
+        "_time",
+        ["_src", *ARRIVAL_ORDER],
+        TRACKED,
+        start_col="effective_date",
+        end_col="expiry_date",
+    )
+    return versions.select(
+        *FEED_COLUMNS,
+        F.coalesce(F.col("_sk"), surrogate_key(KEY, "effective_date")).alias("surrogate_key"),
+        "effective_date",
+        "expiry_date",
+        "is_current",
+        F.coalesce(F.col("_batch"), F.col("_at").cast("long")).alias("batch_id"),
+        F.col("_at").alias("step"),
+    )
+
+
+def dimension_at_step(base: DataFrame, deltas: DataFrame, step: int | None = None) -> DataFrame:
+    """The dimension after ``step`` (default: the last): each touched customer's newest delta,
+    and the base rows of customers no step touched."""
+    d = deltas if step is None else deltas.where(F.col("step") <= step)
+    newest = d.groupBy(KEY).agg(F.max("step").alias("step"))
+    rebuilt = d.join(newest, on=[KEY, "step"], how="left_semi").select(*DIM_COLUMNS)
+    kept = base.join(newest.select(KEY), on=KEY, how="left_anti").select(*DIM_COLUMNS)
+    return kept.unionByName(rebuilt)
+
+
 def literal_batch_merge(dim: DataFrame, batch: DataFrame, as_of: dt.datetime, batch_id: int) -> DataFrame:
     """The original per-micro-batch merge: reduce the batch to one row per customer, expire
     every matched current row, insert only customers without a current row."""

@@ -33,13 +33,7 @@ from strata.operators.filters import add_audit_columns, incremental_extract, kee
 from strata.operators.merge import upsert_scd1
 from strata.operators.reduce import latest_per_key
 from strata.sources import fs
-from strata.sources.tables import (
-    MARKER,
-    SchemaConflictError,
-    VersionedTable,
-    _type_conflicts,
-    create_or_merge,
-)
+from strata.sources.tables import MARKER, VersionedTable, check_and_widen_schema, create_or_merge, store_schema
 
 
 @dataclass
@@ -116,13 +110,9 @@ def land_raw(layers: Layers, batch: DataFrame, run_id: int) -> DataFrame:
     spark = layers.spark
     target = layers.raw_run_path(run_id)
     if not fs.exists(spark, f"{target}/{MARKER}"):
-        earlier = [n for n in fs.list_names(spark, layers.raw) if n.startswith("load_run=")]
-        if earlier:
-            current = spark.read.option("mergeSchema", "true").parquet(layers.raw).schema
-            clash = _type_conflicts(current, batch.schema)
-            if clash:
-                raise SchemaConflictError("raw append refused, column types differ: " + "; ".join(clash))
+        widened = check_and_widen_schema(spark, layers.raw, batch.schema)
         batch.write.mode("overwrite").parquet(target)
+        store_schema(spark, layers.raw, widened)
     return spark.read.parquet(target)
 
 

@@ -43,3 +43,33 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths matching a glob pattern, in one listing call."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [st.getPath().toString() for st in found]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file (replacing it)."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -9,6 +9,7 @@ naming convention, not a transaction log.
 
 from __future__ import annotations
 
+import json
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +77,41 @@ def _type_conflicts(old: T.StructType, new: T.StructType) -> list[str]:
     ]
 
 
+SCHEMA_FILE = "_schema.json"
+
+
+def widen(old: T.StructType | None, new: T.StructType) -> T.StructType:
+    """``old`` plus the columns of ``new`` it lacks, all nullable."""
+    if old is None:
+        return new
+    known = set(old.fieldNames())
+    return T.StructType(old.fields + [T.StructField(f.name, f.dataType, True) for f in new.fields if f.name not in known])
+
+
+def check_and_widen_schema(spark: SparkSession, folder: str, incoming: T.StructType) -> T.StructType:
+    """Checks ``incoming`` against the schema stored in ``folder/_schema.json`` (raising
+    ``SchemaConflictError`` on a type clash) and returns the widened schema, not yet stored."""
+    text = fs.read_text(spark, f"{folder}/{SCHEMA_FILE}")
+    stored = None if text is None else T.StructType.fromJson(json.loads(text))
+    if stored is not None:
+        clash = _type_conflicts(stored, incoming)
+        if clash:
+            raise SchemaConflictError("append refused, column types differ: " + "; ".join(clash))
+    return widen(stored, incoming)
+
+
+def store_schema(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    fs.write_text(spark, f"{folder}/{SCHEMA_FILE}", schema.json())
+
+
 def append_merge_schema(df: DataFrame, path: str) -> None:
     """Appends rows that may bring new columns (older rows read NULL for them). A column whose
-    type differs from the table's is refused before any file is written."""
+    type differs from the table's is refused before any file is written. The table's widened
+    schema is kept in ``_schema.json`` beside the data, so the check reads no data files."""
     spark = df.sparkSession
-    if fs.exists(spark, path) and any(not n.startswith((".", "_")) for n in fs.list_names(spark, path)):
-        current = spark.read.option("mergeSchema", "true").parquet(path).schema
-        clash = _type_conflicts(current, df.schema)
-        if clash:
-            raise SchemaConflictError("append refused, column types differ: " + "; ".join(clash))
+    widened = check_and_widen_schema(spark, path, df.schema)
     df.write.mode("append").parquet(path)
+    store_schema(spark, path, widened)
 
 
 class VersionedTable:
@@ -101,9 +127,9 @@ class VersionedTable:
     def versions(self) -> list[int]:
         """Ids of complete snapshots, ascending."""
         out = []
-        for name in fs.list_names(self.spark, self.path):
-            if name.startswith(RUN_PREFIX) and fs.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
-                out.append(int(name[len(RUN_PREFIX):]))
+        for marker in fs.glob_names(self.spark, f"{self.path}/{RUN_PREFIX}*/{MARKER}"):
+            folder = marker.rstrip("/").rsplit("/", 2)[-2]
+            out.append(int(folder[len(RUN_PREFIX):]))
         return sorted(out)
 
     def current_version(self) -> int | None:
