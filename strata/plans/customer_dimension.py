@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.hashing import surrogate_key
@@ -205,6 +205,75 @@ def literal_batch_merge(dim: DataFrame, batch: DataFrame, as_of: dt.datetime, ba
     ).select(*DIM_COLUMNS)
 
 
+def literal_merge_arrivals(current: DataFrame | None, rows: DataFrame, first_batch: int) -> DataFrame:
+    """Applies the literal merge once per file arrival in ``rows`` (in arrival order, batch ids
+    ``first_batch``, ``first_batch + 1``, ...) and returns the final table, in one pass.
+
+    Under that merge every arrival of a customer flips whether it has a current row: a current
+    row is expired (``expiry_date`` = the arrival, ``batch_id`` = its batch), otherwise the
+    arrival's row is inserted as current. So the n-th arrival of a customer inserts when
+    ``n`` is odd and the customer started without a current row, or ``n`` is even and it started
+    with one; an inserted row is expired by the customer's next arrival, if any. NULL ids are
+    always inserted. Windows run per customer over one row per arrival.
+    """
+    arrivals = rows.select("file_arrival").distinct()
+    numbered = arrivals.select(
+        "file_arrival", (F.row_number().over(Window.orderBy("file_arrival")) - 1 + first_batch).alias("_k")
+    )
+    per_arrival = latest_per_key(
+        rows.select(*FEED_COLUMNS, "file_arrival", "source_file"),
+        ["file_arrival", KEY],
+        [("load_date", "desc", "last"), ("source_file", "desc", "last"), *[(c, "desc", "last") for c in TRACKED]],
+    ).join(F.broadcast(numbered), on="file_arrival")
+    keyed = per_arrival.where(F.col(KEY).isNotNull())
+    if current is None:
+        had = keyed.select(KEY).distinct().withColumn("_h0", F.lit(False))
+    else:
+        cur_keys = current.where(F.col("is_current") & F.col(KEY).isNotNull()).select(KEY).distinct()
+        had = keyed.select(KEY).distinct().join(cur_keys.withColumn("_h0", F.lit(True)), on=KEY, how="left")
+    w = Window.partitionBy(KEY).orderBy("_k")
+    seq = keyed.join(had, on=KEY).select(
+        "*",
+        F.row_number().over(w).alias("_n"),
+        F.lead("file_arrival").over(w).alias("_next_at"),
+        F.lead("_k").over(w).alias("_next_k"),
+    )
+    started_with = F.coalesce(F.col("_h0"), F.lit(False))
+    inserts_keyed = seq.where((F.col("_n") % 2 == 1) != started_with)
+    inserted = inserts_keyed.select(
+        *FEED_COLUMNS,
+        F.expr("uuid()").alias("surrogate_key"),
+        F.col("file_arrival").alias("effective_date"),
+        F.col("_next_at").alias("expiry_date"),
+        F.col("_next_at").isNull().alias("is_current"),
+        F.coalesce(F.col("_next_k"), F.col("_k")).cast("long").alias("batch_id"),
+    )
+    null_ids = per_arrival.where(F.col(KEY).isNull()).select(
+        *FEED_COLUMNS,
+        F.expr("uuid()").alias("surrogate_key"),
+        F.col("file_arrival").alias("effective_date"),
+        F.lit(None).cast("timestamp").alias("expiry_date"),
+        F.lit(True).alias("is_current"),
+        F.col("_k").cast("long").alias("batch_id"),
+    )
+    out = inserted.unionByName(null_ids)
+    if current is None:
+        return out
+    first_hit = seq.where(F.col("_n") == 1).select(KEY, F.col("file_arrival").alias("_at"), F.col("_k").alias("_hit_k"))
+    marked = current.select(*DIM_COLUMNS).join(first_hit, on=KEY, how="left")
+    expire = F.coalesce(F.col("is_current") & F.col("_at").isNotNull(), F.lit(False))
+    updated = marked.select(
+        *[
+            F.when(expire, F.col("_at")).otherwise(F.col(c)).alias(c) if c == "expiry_date"
+            else F.when(expire, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_current"
+            else F.when(expire, F.col("_hit_k").cast("long")).otherwise(F.col(c)).alias(c) if c == "batch_id"
+            else F.col(c)
+            for c in DIM_COLUMNS
+        ]
+    )
+    return updated.unionByName(out)
+
+
 def current_snapshot(dim: DataFrame) -> DataFrame:
     """One current row per non-NULL customer; of two current rows the later effective one."""
     cur = current_rows(dim).where(F.col(KEY).isNotNull())
