@@ -23,7 +23,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int = 6):
+def _norm(v, digits: int = 12):
     if v is None:
         return None
     if isinstance(v, float):
@@ -59,6 +59,29 @@ def duck_rows(con, sql: str, columns=None):
     return Counter(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall())
 
 
+def _loose(row):
+    return tuple("~" if isinstance(v, float) else v for v in row)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def same(a: Counter, b: Counter) -> bool:
+    """Multiset equality with a relative tolerance on floating-point values."""
+    if a == b:
+        return True
+    if sum(a.values()) != sum(b.values()):
+        return False
+    la = sorted(a.elements(), key=lambda r: repr(_loose(r)))
+    lb = sorted(b.elements(), key=lambda r: repr(_loose(r)))
+    return all(_close(x, y) for x, y in zip(la, lb))
+
+
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
