@@ -29,6 +29,12 @@ def test_job_matches_reference_sql_small(spark, small, name):
     _check(spark, small, name)
 
 
+@pytest.mark.parametrize("name", [n for n in reference_names() if n not in SMALL_SCALE_ONLY])
+def test_job_matches_reference_sql_odd_rows(spark, data_root, name):
+    """The copy of the tables with NULLs, repeated rows and repeated keys."""
+    _check(spark, f"{data_root}/odd", name)
+
+
 def _check(spark, tables_dir, name):
     df = JOBS[name](spark, tables_dir)
     got = spark_rows(df)
