@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import hashing
@@ -14,6 +14,7 @@ from strata.operators import change_feed as cf
 from strata.operators.filters import label_rejects, null_key_rules, valid_at
 from strata.operators.merge import upsert_scd1 as upsert
 from strata.operators.quality import arrival_lag, integrity_faults, status_transitions
+from strata.operators.sequence import number_in_time_order
 from strata.plans import customer_dimension as cd
 from strata.sources.tables import VersionedTable
 from strata.sources.workspace import new_workspace
@@ -115,11 +116,9 @@ def scd2_late_arrival_batches(spark: SparkSession, tables_dir: str) -> DataFrame
 def arrival_steps(feed: DataFrame) -> DataFrame:
     """Step number (from 1) of each distinct file arrival, in arrival order.
 
-    One row per distinct arrival time, a table bounded by how often files land, numbered
-    with a single-partition window.
+    One row per distinct arrival time, numbered day by day so no single task sees them all.
     """
-    arrivals = feed.select("file_arrival").distinct()
-    return arrivals.select("file_arrival", F.row_number().over(Window.orderBy("file_arrival")).alias("step"))
+    return number_in_time_order(feed, "file_arrival", "step")
 
 
 def customer_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

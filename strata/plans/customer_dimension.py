@@ -17,6 +17,7 @@ from strata.operators.filters import current_rows
 from strata.operators.merge import merge_expire_on_match
 from strata.operators.reduce import latest_per_key
 from strata.operators.scd2 import scd2_versions, touched_keys, untouched_rows
+from strata.operators.sequence import number_in_time_order
 
 KEY = "customer_id"
 TRACKED = ["name", "email", "address", "status"]
@@ -138,7 +139,7 @@ def step_deltas(base: DataFrame, feed: DataFrame, steps: DataFrame) -> DataFrame
     touched at k. Each (customer, step) is an independent history, so a customer touched at
     many steps spreads over many tasks.
     """
-    usable = usable_feed(feed).join(F.broadcast(steps), on="file_arrival", how="inner")
+    usable = usable_feed(feed).join(steps, on="file_arrival", how="inner")
     touches = usable.select(KEY, F.col("step").alias("_at")).distinct()
     entries = usable.join(touches, on=KEY, how="inner").where(F.col("step") <= F.col("_at"))
     feed_log = entries.select(
@@ -216,15 +217,12 @@ def literal_merge_arrivals(current: DataFrame | None, rows: DataFrame, first_bat
     with one; an inserted row is expired by the customer's next arrival, if any. NULL ids are
     always inserted. Windows run per customer over one row per arrival.
     """
-    arrivals = rows.select("file_arrival").distinct()
-    numbered = arrivals.select(
-        "file_arrival", (F.row_number().over(Window.orderBy("file_arrival")) - 1 + first_batch).alias("_k")
-    )
+    numbered = number_in_time_order(rows, "file_arrival", "_k", start=first_batch)
     per_arrival = latest_per_key(
         rows.select(*FEED_COLUMNS, "file_arrival", "source_file"),
         ["file_arrival", KEY],
         [("load_date", "desc", "last"), ("source_file", "desc", "last"), *[(c, "desc", "last") for c in TRACKED]],
-    ).join(F.broadcast(numbered), on="file_arrival")
+    ).join(numbered, on="file_arrival")
     keyed = per_arrival.where(F.col(KEY).isNotNull())
     if current is None:
         had = keyed.select(KEY).distinct().withColumn("_h0", F.lit(False))

@@ -213,3 +213,20 @@ def test_literal_merge_in_one_pass_equals_sequential_merges(spark, data, start_w
     assert sorted(map(tuple, one_pass.select(*cols).collect()), key=str) == sorted(
         map(tuple, sequential.select(*cols).collect()), key=str
     )
+
+
+def test_number_in_time_order_matches_global_numbering(spark):
+    """Bucketed numbering against a brute-force sort of the distinct times, with repeats,
+    a NULL and times on both sides of bucket edges."""
+    import datetime as dt
+
+    from strata.operators.sequence import number_in_time_order
+
+    base = dt.datetime(2024, 1, 1)
+    times = [base + dt.timedelta(hours=h, microseconds=m) for h, m in
+             [(0, 0), (0, 0), (23, 999_999), (24, 0), (24, 1), (75, 5), (75, 5), (2000, 0), (-30, 0)]]
+    df = spark.createDataFrame([(t,) for t in times] + [(None,)], "t timestamp")
+    got = sorted(((r.t, r.n) for r in number_in_time_order(df, "t", "n", start=7).collect()),
+                 key=lambda x: x[1])
+    want_order = [None] + sorted(set(times))
+    assert got == [(t, i + 7) for i, t in enumerate(want_order)]
