@@ -81,6 +81,40 @@ def customer_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.where(F.col("is_current")).select(*cd.FEED_COLUMNS, "effective_date")
 
 
+# Reference SQL (DuckDB, input tables as views) of the deterministic columns of
+# customer_scd2_apply: every column except the surrogate keys of new versions and batch ids.
+CUSTOMER_HISTORY_SQL = """
+WITH f AS (SELECT * FROM customer_feed WHERE customer_id IS NOT NULL AND load_date IS NOT NULL),
+touched AS (SELECT DISTINCT customer_id FROM f),
+log AS (
+    SELECT d.customer_id, d.name, d.email, d.address, d.status, d.load_date, d.effective_date AS t, 0 AS src,
+           CAST(NULL AS TIMESTAMPTZ) AS fa, CAST(NULL AS VARCHAR) AS sf
+    FROM customer_dim d JOIN touched USING (customer_id)
+    UNION ALL
+    SELECT customer_id, name, email, address, status, load_date, load_date, 1, file_arrival, source_file FROM f
+), last AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id, t
+                                     ORDER BY src DESC, fa DESC NULLS LAST, sf DESC NULLS LAST, name DESC NULLS LAST,
+                                              email DESC NULLS LAST, address DESC NULLS LAST, status DESC NULLS LAST,
+                                              load_date DESC NULLS LAST) AS rn
+        FROM log) WHERE rn = 1
+), ch AS (
+    SELECT *, row_number() OVER w AS k,
+           (name IS DISTINCT FROM lag(name) OVER w OR email IS DISTINCT FROM lag(email) OVER w
+            OR address IS DISTINCT FROM lag(address) OVER w OR status IS DISTINCT FROM lag(status) OVER w) AS chg
+    FROM last WINDOW w AS (PARTITION BY customer_id ORDER BY t)
+), v AS (SELECT * FROM ch WHERE k = 1 OR chg)
+SELECT customer_id, name, email, address, status, load_date, t AS effective_date,
+       lead(t) OVER (PARTITION BY customer_id ORDER BY t) AS expiry_date,
+       lead(t) OVER (PARTITION BY customer_id ORDER BY t) IS NULL AS is_current
+FROM v
+UNION ALL
+SELECT customer_id, name, email, address, status, load_date, effective_date, expiry_date, is_current
+FROM customer_dim WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM touched)
+"""
+
+
 def customer_scd2_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole feed applied to the dimension as complete type-2 history."""
     return cd.apply_feed(_dim(spark, tables_dir), _feed(spark, tables_dir), batch_id=1)
