@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.common import AS_OF, read_table
-from strata.operators.quality import dedup_stats, integrity_faults, redelivered
+from strata.operators.quality import dedup_stats, integrity_faults, landing_lag, redelivered
 from strata.operators.reduce import latest_per_key as latest
 from strata.operators.temporal import join_valid_version
 from strata.plans import entity_dimension as ed
@@ -50,6 +50,12 @@ def approx_daily_distinct_entities(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def event_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late events land: per arrival day of the landing files, late and early rows and the
+    greatest lag in days, for choosing how far back a load must look."""
+    return landing_lag(_events(spark, tables_dir))
+
+
 def silver_to_gold_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated events applied to the entity dimension as complete type-2 history."""
     return ed.apply_events(_dim(spark, tables_dir), ed.silver_events(_events(spark, tables_dir)))
