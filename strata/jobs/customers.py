@@ -14,6 +14,7 @@ from strata.operators import change_feed as cf
 from strata.operators.filters import label_rejects, null_key_rules, valid_at
 from strata.operators.merge import upsert_scd1 as upsert
 from strata.operators.quality import arrival_lag, integrity_faults, status_transitions
+from strata.operators.scd2 import repair_versions
 from strata.operators.sequence import number_in_time_order
 from strata.plans import customer_dimension as cd
 from strata.sources.tables import VersionedTable
@@ -155,6 +156,15 @@ def arrival_steps(feed: DataFrame) -> DataFrame:
     return number_in_time_order(feed, "file_arrival", "step")
 
 
+def customer_dim_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension with consistent history: per customer, versions in effective-date
+    order (then batch id, then surrogate key), each expiring where the next starts, only the
+    last current. Attributes, keys and batch ids are kept; exact repeats count once."""
+    return repair_versions(
+        _dim(spark, tables_dir), "customer_id", "effective_date", "expiry_date", tie_cols=["batch_id", "surrogate_key"]
+    )
+
+
 def customer_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed row labelled accepted (NULL reason) or quarantined; both sets written to their
     own tables and read back together."""

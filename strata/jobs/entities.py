@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.jobs.common import AS_OF, read_table
 from strata.operators.quality import dedup_stats, integrity_faults, landing_lag, redelivered
 from strata.operators.reduce import latest_per_key as latest
+from strata.operators.scd2 import repair_versions
 from strata.operators.temporal import join_valid_version
 from strata.plans import entity_dimension as ed
 from strata.sources.tables import overwrite_table, table_scan
@@ -50,6 +51,15 @@ def approx_daily_distinct_entities(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def entity_dim_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entity dimension with consistent history: per id, versions in start order (then
+    opening event time, hash, name), each ending where the next starts, only the last current.
+    Names, hashes and opening events are kept; exact repeats count once."""
+    return repair_versions(
+        _dim(spark, tables_dir), "id", "start_date", "end_date", tie_cols=["event_timestamp", "hash", "name"]
+    )
+
+
 def event_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late events land: per arrival day of the landing files, late and early rows and the
     greatest lag in days, for choosing how far back a load must look."""

@@ -230,3 +230,47 @@ def test_number_in_time_order_matches_global_numbering(spark):
                  key=lambda x: x[1])
     want_order = [None] + sorted(set(times))
     assert got == [(t, i + 7) for i, t in enumerate(want_order)]
+
+
+def test_repair_versions_matches_brute_force_and_clears_faults(spark, data_root):
+    """Hand-made versions with two current rows, none, an overlap, a gap, a shared start, an
+    exact repeat and a NULL key, repaired and compared with a brute-force rebuild; then the repaired real
+    dimensions report no integrity fault."""
+    import datetime as dt
+    import os
+
+    from strata.jobs import customers, entities
+    from strata.operators.quality import integrity_faults
+    from strata.operators.scd2 import repair_versions
+
+    d = [dt.datetime(2023, 1, i) for i in range(1, 9)]
+    data = [
+        (1, d[0], d[3], True, "a"), (1, d[3], None, True, "b"),
+        (2, d[0], d[1], False, "a"), (2, d[1], d[2], False, "b"),
+        (3, d[0], d[4], False, "a"), (3, d[2], None, True, "b"),
+        (4, d[0], d[1], False, "a"), (4, d[5], None, True, "b"),
+        (5, d[0], None, True, "b"), (5, d[0], None, True, "a"),
+        (6, d[0], d[2], True, "a"), (6, d[0], d[2], True, "a"), (6, d[4], d[5], True, "b"),
+        (None, d[0], d[7], True, "x"),
+    ]
+    df = spark.createDataFrame(data, "k long, s timestamp, e timestamp, cur boolean, v string")
+    got = sorted((tuple(r) for r in repair_versions(df, "k", "s", "e", "cur", tie_cols=["v"]).collect()
+                  if r.k is not None), key=repr)
+    want = []
+    for k in sorted({r[0] for r in data if r[0] is not None}):
+        rows = sorted({r for r in data if r[0] == k}, key=lambda r: (r[1], r[4]))
+        for i, r in enumerate(rows):
+            nxt = rows[i + 1][1] if i + 1 < len(rows) else None
+            want.append((k, r[1], nxt, nxt is None, r[4]))
+    assert got == sorted(want, key=repr)
+    nulls = repair_versions(df, "k", "s", "e", "cur", tie_cols=["v"]).where("k IS NULL").collect()
+    assert [tuple(r) for r in nulls] == [data[-1]]
+
+    for scale in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, scale)
+        cust = customers.customer_dim_repair(spark, tables).where("customer_id IS NOT NULL")
+        assert integrity_faults(cust, "customer_id", "effective_date", "expiry_date").count() == 0
+        ent = entities.entity_dim_repair(spark, tables).where("id IS NOT NULL")
+        assert integrity_faults(ent, "id", "start_date", "end_date").count() == 0
+        dim = spark.read.parquet(f"{tables}/customer_dim.parquet")
+        assert customers.customer_dim_repair(spark, tables).count() == dim.where("customer_id IS NOT NULL").distinct().count() + dim.where("customer_id IS NULL").count()
