@@ -67,8 +67,14 @@ def event_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_to_gold_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated events applied to the entity dimension as complete type-2 history."""
-    return ed.apply_events(_dim(spark, tables_dir), ed.silver_events(_events(spark, tables_dir)))
+    """Deduplicated events applied to the entity dimension as complete type-2 history.
+
+    The deduplicated events are written once as the silver table and the history is rebuilt
+    from it, so the event log is scanned and shuffled for deduplication once rather than in
+    every branch of the rebuild."""
+    silver = f"{new_workspace(spark, 'silver_to_gold')}/silver_events"
+    ed.silver_events(_events(spark, tables_dir)).write.parquet(silver)
+    return ed.apply_events(_dim(spark, tables_dir), spark.read.parquet(silver))
 
 
 def silver_to_gold_scd2_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
