@@ -3,8 +3,9 @@
 A versioned table is a folder of complete snapshots ``<table>/run-<id>/``; Spark's committer
 writes ``_SUCCESS`` after the last file, and readers take the highest id that has it. A merge
 therefore never overwrites the path it reads, a crashed write is invisible, and writing an id
-that is already complete is skipped, which makes replays idempotent. This is a single-writer
-naming convention, not a transaction log.
+that is already complete is skipped, which makes replays idempotent. A retry after a crash
+writes a fresh attempt folder ``run-<id>.<n>`` and leaves the crashed one as it is. This is a
+single-writer naming convention, not a transaction log.
 """
 
 from __future__ import annotations
@@ -121,44 +122,56 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/{RUN_PREFIX}{version:012d}"
+    def _version_path(self, version: int, attempt: int = 0) -> str:
+        base = f"{self.path}/{RUN_PREFIX}{version:012d}"
+        return base if attempt == 0 else f"{base}.{attempt}"
+
+    def _complete(self) -> dict[int, str]:
+        """Complete snapshots: version id -> folder of the attempt that holds the marker."""
+        out: dict[int, str] = {}
+        for marker in fs.glob_names(self.spark, f"{self.path}/{RUN_PREFIX}*/{MARKER}"):
+            folder = marker.rstrip("/").rsplit("/", 1)[0]
+            name = folder.rsplit("/", 1)[-1]
+            out.setdefault(int(name[len(RUN_PREFIX):].split(".")[0]), folder)
+        return out
 
     def versions(self) -> list[int]:
         """Ids of complete snapshots, ascending."""
-        out = []
-        for marker in fs.glob_names(self.spark, f"{self.path}/{RUN_PREFIX}*/{MARKER}"):
-            folder = marker.rstrip("/").rsplit("/", 2)[-2]
-            out.append(int(folder[len(RUN_PREFIX):]))
-        return sorted(out)
+        return sorted(self._complete())
 
     def current_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def is_complete(self, version: int) -> bool:
-        return fs.exists(self.spark, f"{self._version_path(version)}/{MARKER}")
+        return version in self._complete()
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The newest complete snapshot (or ``version``); None when the table does not exist."""
-        v = self.current_version() if version is None else version
-        if v is None:
+        complete = self._complete()
+        if not complete:
             return None
-        return self.spark.read.parquet(self._version_path(v))
+        v = max(complete) if version is None else version
+        return self.spark.read.parquet(complete[v])
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Writes ``df`` as snapshot ``version`` (default: next id). An id that is already
-        complete is left as it is; an incomplete folder left by a crashed attempt is replaced."""
+        complete is left as it is. A folder left incomplete by a crashed attempt is not touched:
+        the retry writes a fresh attempt folder beside it, and readers take the attempt that
+        completed."""
         if version is None:
             cur = self.current_version()
             version = 0 if cur is None else cur + 1
         if self.is_complete(version):
             return version
-        target = self._version_path(version)
+        attempt = 0
+        while fs.exists(self.spark, self._version_path(version, attempt)):
+            attempt += 1
+        target = self._version_path(version, attempt)
         clash = _reads_from(df, target)
         if clash:
             raise SelfOverwriteError(f"refusing to overwrite {target}: the plan reads its files")
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
         return version
 
 

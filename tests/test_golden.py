@@ -204,3 +204,25 @@ def test_retention_counts_from_superseding_run(spark):
     )
     got = rows(expired_files(listing, as_of), "path")
     assert got == [("/t/run-1/_SUCCESS",), ("/t/run-1/a.parquet",)]
+
+
+def test_retry_after_crash_leaves_the_crashed_attempt_alone(spark):
+    """A version folder without its completion marker (a crashed writer, made up for the test)
+    is not deleted; the retry lands beside it and readers see only the completed attempt."""
+    import os
+    import tempfile
+
+    from strata.sources.tables import VersionedTable
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = VersionedTable(spark, f"{root}/t")
+    spark.createDataFrame([(1, "old")], "k long, v string").write.parquet(f"{root}/t/run-000000000000")
+    os.remove(f"{root}/t/run-000000000000/_SUCCESS")
+    crashed = sorted(os.listdir(f"{root}/t/run-000000000000"))
+    assert table.read() is None and not table.is_complete(0)
+    assert table.write(spark.createDataFrame([(2, "new")], "k long, v string"), version=0) == 0
+    assert sorted(os.listdir(f"{root}/t/run-000000000000")) == crashed
+    assert [tuple(r) for r in table.read().collect()] == [(2, "new")]
+    assert table.versions() == [0]
+    assert table.write(spark.createDataFrame([(3, "again")], "k long, v string"), version=0) == 0
+    assert [tuple(r) for r in table.read(0).collect()] == [(2, "new")]
