@@ -242,7 +242,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: st
 
     clusters = rough.join(rough.groupBy("component").agg(F.count("*").alias("members")), "component")
     clusters = clusters.select(F.col("component").alias("group"), "members", F.col("node").alias("id"))
-    members = clusters.join(texts, "id").select("group", "members", "id", "text").mapInArrow(sets, "group long, members long, id long, shingles binary")
+    # Clusters grow with the corpus, so they are never broadcast: texts meet them by a shuffle at every size.
+    members = clusters.hint("merge").join(texts, "id").select("group", "members", "id", "text").mapInArrow(sets, "group long, members long, id long, shingles binary")
     linked = connected_components(_linked(_dealt(members), partial(_compare_sets, percent=percent)))
 
     component = F.when(F.col("id").isNull() | (F.col("n_shingles") == 0), F.col("id")).otherwise(F.coalesce("component", "first"))
@@ -257,5 +258,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: st
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay, one of each group, with their own columns only."""
-    gone = near_duplicates(docs, shingle, percent, id, text).where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
+    gone = near_duplicates(docs, shingle, percent, id, text).where("not kept").select(F.col("doc_id").alias("__gone")).distinct().hint("merge")  # grows with the corpus
     return docs.join(gone, docs[id] == gone["__gone"], "left_anti")
