@@ -178,5 +178,5 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 def drop_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay, with their own columns only."""
-    gone = exact_duplicates(docs, id, text).where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
+    gone = exact_duplicates(docs, id, text).where("not kept").select(F.col("doc_id").alias("__gone")).distinct().hint("merge")  # grows with the corpus
     return docs.join(gone, docs[id] == gone["__gone"], "left_anti")
