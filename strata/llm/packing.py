@@ -27,15 +27,19 @@ from pyspark.sql import DataFrame
 #: Tokens in a full sequence, and tails that are partitioned at once.
 WINDOW, BLOCK = 2048, 128
 
-#: Words whose ids a task keeps at once.
-CACHED_WORDS = 300_000
+#: Words whose ids a worker keeps at once, in some 200 MB.
+CACHED_WORDS = 1_000_000
+
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\n", b"abcdefghijklmnopqrstuvwxyz ")
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that drops white space and never merges across it.
+    """Token ids of texts by a tokenizer that ignores case, drops white space, and merges neither
+    across it nor between letters and marks.
 
-    Such a tokenizer treats every blank-separated word alike wherever it stands, so words are
-    encoded once and their ids looked up. Ids come as little-endian unsigned 32-bit integers."""
+    Such a tokenizer treats every word alike wherever it stands, and a comma or full stop after a
+    letter apart from it. So words are encoded once and their ids looked up. Ids come as
+    little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -46,16 +50,19 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+        words = text.encode().translate(_LOWER).decode().split(" ")
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""}
-            new = [w for w in dict.fromkeys(words) if w]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            new = {w for w in words if w not in self.known}
+        if len(self.known) + 2 * len(new) > CACHED_WORDS:
+            self.known, new = {"": b""}, set(words) - {""}
+        marked = [w for w in new if len(w) > 1 and w[-1] in ",." and w[-2].isalpha()]
+        plain = [w for w in (new.difference(marked) | {w[:-1] for w in marked} | {",", "."}) if w not in self.known]
+        for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         return b"".join(map(self.known.__getitem__, words))
 
 
