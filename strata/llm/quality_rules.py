@@ -114,7 +114,9 @@ def with_quality(docs: DataFrame, text: str = "text", column: str = "quality", r
         )
         .withColumn("__hashes", F.transform("__words", lambda x: F.xxhash64(x)))
         .withColumn("__windows", F.expr(f"if(size(__hashes) < {w}, array(), transform(sequence(0, size(__hashes) - {w}), i -> xxhash64({window})))"))
-        .withColumn(q, F.struct(*(x.cast("long").alias(name) for name, x in counts.items())))
+        # Spark copies the definition of a filtered column into the filter, nested ones many times over,
+        # unless it is not deterministic. The always true condition keeps each count evaluated once.
+        .withColumn(q, F.when(F.monotonically_increasing_id() >= 0, F.struct(*(x.cast("long").alias(name) for name, x in counts.items()))))
         .withColumn(column, F.struct(f"{q}.*", base_failed.alias("base_failed"), (~base_failed & ~broken).alias("kept")))
         .drop("__words", "__lines", "__hashes", "__windows", q)
     )
