@@ -66,7 +66,7 @@ def upsert_scd1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest feed row per customer replaces that customer's current dimension row."""
     target = _dim(spark, tables_dir).where(F.col("is_current")).select(*cd.FEED_COLUMNS)
     source = cd.latest_feed_rows(_feed(spark, tables_dir)).select(*cd.FEED_COLUMNS)
-    return upsert(target, source, [cd.KEY])
+    return upsert(target, source, [cd.KEY], validate=False)
 
 
 def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,7 +147,7 @@ def create_or_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = latest_rows(source.where(F.col("last_updated") > cut))
 
     def merge(target: DataFrame, rows: DataFrame) -> DataFrame:
-        return upsert_scd1(target, rows, KEY)
+        return upsert_scd1(target, rows, KEY, validate=False)
 
     create_or_merge_table(table, first, merge)
     second = create_or_merge_table(table, later, merge)
@@ -165,7 +165,7 @@ def bronze_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = extract(latest_rows(source.where(F.col("last_updated") > cut)), "last_updated", CUT)
 
     def merge(target: DataFrame, rows: DataFrame) -> DataFrame:
-        return upsert_scd1(target, rows, KEY)
+        return upsert_scd1(target, rows, KEY, validate=False)
 
     create_or_merge_table(table, audit(first, CUT, True), merge)
     create_or_merge_table(table, audit(later, AS_OF, True), merge)
@@ -182,7 +182,7 @@ def silver_upsert_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = extract(latest_rows(source.where(F.col("last_updated") > cut)), "last_updated", CUT)
 
     def merge(target: DataFrame, rows: DataFrame) -> DataFrame:
-        return upsert_scd1(target, rows, KEY)
+        return upsert_scd1(target, rows, KEY, validate=False)
 
     for batch, as_of in ((first, CUT), (later, AS_OF)):
         create_or_merge_table(table, keep_valid(audit(batch, as_of, rule)).drop("ingestion_timestamp"), merge)

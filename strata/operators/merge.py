@@ -41,7 +41,7 @@ def _key_set(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out.distinct()
 
 
-def upsert_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], validate: bool = False) -> DataFrame:
+def upsert_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], validate: bool = True) -> DataFrame:
     """Target rows whose key the source holds are replaced by the source row; new keys are
     inserted; other target rows stay. New source columns are admitted (NULL for old rows)."""
     keys = list(keys)
@@ -59,7 +59,7 @@ def merge_expire_on_match(
     batch_id: int,
     insert_columns: Sequence[str],
     surrogate: F.Column | None = None,
-    validate: bool = False,
+    validate: bool = True,
 ) -> DataFrame:
     """Every current target row whose key the batch holds is expired (``expiry_date = as_of``,
     ``is_current = false``, ``batch_id``), changed or not. A batch row is inserted only when its
@@ -100,7 +100,7 @@ def merge_expire_on_change(
     insert_columns: Sequence[str],
     start_col: str = "start_date",
     end_col: str = "end_date",
-    validate: bool = False,
+    validate: bool = True,
 ) -> DataFrame:
     """A current target row whose key matches and whose hash differs (both non-NULL) is closed
     (``end_col = as_of``, ``is_current = false``). A source row whose key matches no target row,

@@ -203,6 +203,7 @@ def literal_batch_merge(dim: DataFrame, batch: DataFrame, as_of: dt.datetime, ba
         as_of,
         batch_id,
         FEED_COLUMNS,
+        validate=False,
     ).select(*DIM_COLUMNS)
 
 

@@ -7,10 +7,12 @@ One run:
 3. land them once in raw under the run's id, admitting new columns; a replayed run id that
    already landed is not written twice;
 4. measure the landed rows (count, greatest watermark), never a re-read of the source;
-5. advance the control watermark, only after raw is durable and only for a non-empty batch;
-6. upsert bronze by key (audit columns, latest row per key), then silver from valid rows;
-7. refresh gold from the silver snapshot;
-8. append one run-log row (``FAILED`` with NULL count if the run fails before landing).
+5. upsert bronze by key (audit columns, latest row per key), then silver from valid rows;
+6. refresh gold from the silver snapshot;
+7. advance the control watermark, last of all and only for a non-empty batch, so a run that stops
+   anywhere before is made up for by the next one: it extracts the same rows again, and the
+   merges by key take them without repeating any (raw then holds them once per attempt);
+8. append one run-log row (``FAILED`` with NULL count if any step fails).
 
 Every table except the append-only raw layer and run log is a ``VersionedTable``, so no step
 overwrites the data it reads and a crash leaves the previous complete version readable.
@@ -145,22 +147,23 @@ def run_incremental_load(
         previous = watermark_value(control, spec.name)
         batch = incremental_extract(source, spec.wm_col, previous)
         landed = land_raw(layers, batch, run_id)
+        records, new_wm = batch_measure_value(landed, "source_watermark", previous)
+        if records > 0:
+            reduced = latest_per_key(landed, spec.key, spec.order())
+            audited = add_audit_columns(reduced, as_of, spec.valid)
+            if bronze:
+                create_or_merge(layers.bronze, audited, lambda t, s: upsert_scd1(t, s, spec.key, validate=False))
+            valid_rows = keep_valid(audited).drop(*spec.silver_drop)
+            create_or_merge(layers.silver, valid_rows, lambda t, s: upsert_scd1(t, s, spec.key, validate=False))
+        if refresh_gold and spec.gold_avg is not None:
+            silver = layers.silver.read()
+            if silver is not None:
+                layers.gold.write(gold_aggregate(silver, spec.gold_dims, spec.gold_avg, spec.gold_sum))
+        if records > 0:
+            layers.control.write(watermark_advance(control, spec.name, new_wm, as_of))
     except Exception:
         append_run_log(layers, run_log_row(spark, as_of, spec.name, None, None, "FAILED"))
         raise
-    records, new_wm = batch_measure_value(landed, "source_watermark", previous)
-    if records > 0:
-        layers.control.write(watermark_advance(control, spec.name, new_wm, as_of))
-        reduced = latest_per_key(landed, spec.key, spec.order())
-        audited = add_audit_columns(reduced, as_of, spec.valid)
-        if bronze:
-            create_or_merge(layers.bronze, audited, lambda t, s: upsert_scd1(t, s, spec.key))
-        valid_rows = keep_valid(audited).drop(*spec.silver_drop)
-        create_or_merge(layers.silver, valid_rows, lambda t, s: upsert_scd1(t, s, spec.key))
-    if refresh_gold and spec.gold_avg is not None:
-        silver = layers.silver.read()
-        if silver is not None:
-            layers.gold.write(gold_aggregate(silver, spec.gold_dims, spec.gold_avg, spec.gold_sum))
     append_run_log(layers, run_log_row(spark, as_of, spec.name, records, new_wm, "SUCCESS"))
     return LoadResult(run_id, previous, new_wm, records)
 

@@ -13,7 +13,8 @@ import posixpath
 from pyspark.sql import DataFrame
 
 from strata.sources import fs
-from strata.sources.tables import SelfOverwriteError, _reads_from
+from strata.sources.tables import SelfOverwriteError, _location, _reads_from
+from strata.sources.workspace import new_workspace
 
 MAX_FILE_BYTES = 134_217_728  # target size of a written file (128 MiB)
 
@@ -21,13 +22,10 @@ MAX_FILE_BYTES = 134_217_728  # target size of a written file (128 MiB)
 def input_bytes(df: DataFrame) -> int:
     """Bytes on storage of the files ``df`` reads (one listing per input folder)."""
     spark = df.sparkSession
-    files = set(df.inputFiles())
-    total = 0
-    for folder in {posixpath.dirname(f) for f in files}:
-        for path, size in fs.list_files(spark, folder):
-            if path in files or fs.qualify(spark, path) in files:
-                total += size
-    return total
+    files = df.inputFiles()
+    wanted = {_location(f) for f in files}  # file:/x and file:///x are one place
+    folders = {posixpath.dirname(f) for f in files}
+    return sum(size for folder in folders for path, size in fs.list_files(spark, folder) if _location(path) in wanted)
 
 
 def file_count(nbytes: int, target_bytes: int) -> int:
@@ -36,7 +34,15 @@ def file_count(nbytes: int, target_bytes: int) -> int:
 
 def sized_write(df: DataFrame, path: str, target_bytes: int = MAX_FILE_BYTES, nbytes: int | None = None) -> int:
     """Writes ``df`` to ``path`` in ``max(1, ceil(bytes / target_bytes))`` files of about equal
-    size, whatever the number of tasks upstream. Returns the file count planned."""
+    size, whatever the number of tasks upstream. Returns the file count planned. Rows that come
+    from no file, such as those of a database, are first written to the shared folder, which
+    tells their size and reads them only once. Refuses to replace files that ``df`` reads."""
+    if _reads_from(df, path):
+        raise SelfOverwriteError(f"refusing to overwrite {path}: the plan reads its files")
+    if nbytes is None and not df.inputFiles():
+        staged = new_workspace(df.sparkSession, "sized-write")
+        df.write.parquet(staged)
+        df = df.sparkSession.read.schema(df.schema).parquet(staged)
     n = file_count(input_bytes(df) if nbytes is None else nbytes, target_bytes)
     df.repartition(n).write.mode("overwrite").parquet(path)
     return n

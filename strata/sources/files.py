@@ -23,7 +23,7 @@ def read_csv_typed(spark: SparkSession, path: str, prefer_long: bool = True) ->
         .option("inferSchema", "true")
         .option("multiLine", "true")
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", "\u0001")  # never in a file: an unquoted empty field is NULL, a quoted one is not
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from strata.sources import fs
 
+#: Spark's file source skips files this much older than the newest one it has seen; landing files
+#: may carry any date, so by default none is too old.
+MAX_FILE_AGE = "36500d"
 
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -34,7 +37,7 @@ def file_stream(
     Files are taken in modification-time order; the source's file log lives in the query's
     checkpoint, so a restarted query reads only files it has not seen.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():
@@ -75,7 +78,7 @@ def path_stream(
 
     Used when files must be read natively per micro-batch, e.g. because their schemas drift.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():
@@ -88,14 +91,14 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType | None = N
     sink only committed files (those in its ``_spark_metadata`` log) are read."""
     if schema is None:
         schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(path)
 
 
 def relative_path(file_path: Column, root: str) -> Column:
     """``file_path`` (a URI) relative to the folder ``root``."""
     root_path = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
     root_path = "/" + root_path.lstrip("/")
-    decoded = F.url_decode(file_path)
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))  # a plus in a path is no space
     return F.regexp_replace(decoded, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/").substr(len(root_path.rstrip("/")) + 2, 1 << 30)
 
 
