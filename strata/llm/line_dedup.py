@@ -3,18 +3,23 @@
 Two lines are within one word of each other exactly if they are equal after a word is left out at
 the same place of both (one word changed), or if one equals the other without a word. So each line
 emits the digests of all its variants with one word left out, and equal digests meet in a grouped
-minimum or a join: no pair of lines is ever tried that does not match.
+minimum or a join: no pair of lines is ever tried that does not match. Digests have 128 bits, so
+equal ones prove the distance.
 
 A line of n words has n variants, so only lines that can have a neighbour emit them: of two lines
 one word apart, the first or the second half is equal, and halves that no other line has are
-dropped beforehand. Everything is built-in Spark expressions, joins and aggregates.
+dropped beforehand. A variant's digest combines those of its words by exclusive or, each bound to
+its place, so all variants of a line come from running totals and their cost grows with the line,
+not with its square. Everything is built-in Spark expressions, joins, windows and aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.workspace import new_workspace
+
 _BLANK = r"[\x20\x09-\x0D]+"
 
 #: Lines with fewer words are removed only if they are equal to an earlier line.
@@ -22,30 +27,55 @@ LEAST_WORDS = 8
 
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``(at, words)`` for each line with a word; ``at`` is the place ``(id, line)``."""
+    """``(id, line, words)`` for each line with a word; ``words`` is one string, joined by spaces."""
     lines = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "value"))
-    return lines.select(F.struct("id", "line").alias("at"), F.array_remove(F.split("value", _BLANK), "").alias("words")).where(F.size("words") > 0)
+    value = F.col("value")
+    odd = value.contains("  ")
+    for blank in "\t\v\f\r":
+        odd = odd | value.contains(blank)
+    plain = F.trim(F.when(odd, F.regexp_replace(value, _BLANK, " ")).otherwise(value))
+    return lines.select("id", "line", plain.alias("words")).where("words <> ''")
 
 
-def _halves() -> Column:
+def _halves(least_words: int) -> list[Column]:
     """Digests of the halves of a line, tagged so that a line and one of one word less agree on
     where they are cut: once as a line of its own length, once as one that lost a word."""
     keys = []
     for lost in (0, 1):
-        short = F.size("words") - lost
-        half = (short / 2).cast("int")
-        keys.append(F.xxhash64(short, F.lit("first"), F.slice("words", 1, half)))
-        keys.append(F.xxhash64(short, F.lit("last"), F.slice("words", F.size("words") - (short - half) + 1, short - half)))
-    return F.array(*keys)
+        short = F.col("n") - lost
+        first = F.floor(short / 2).cast("int")
+        for part, count in (("first", first), ("last", first - short)):
+            half = F.call_function("substring_index", F.col("words"), F.lit(" "), count)
+            keys.append(F.when(F.col("n") >= least_words, F.xxhash64(short, F.lit(part), half)))
+    return keys
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """``(rest, gap, at)``: a digest of the words without the one at ``gap``, for every word, and
-    one of the whole line with gap 0."""
-    rest = "struct(xxhash64(w) AS one, xxhash64(w, 1) AS two)"
-    every = f"transform(sequence(0, size(hashes)), g -> struct(g AS gap, transform(array(if(g = 0, hashes, concat(slice(hashes, 1, g - 1), slice(hashes, g + 1, size(hashes))))), w -> {rest})[0] AS rest))"
-    hashed = lines.select("at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    return hashed.select("at", F.explode(F.expr(every)).alias("v")).select("v.rest", "v.gap", "at")
+    """``(one, two, gap, at)``: both parts of the digest of a line's words without the one at
+    ``gap``, for every word, and of the whole line with gap 0."""
+    word = lines.withColumn("row", F.monotonically_increasing_id()).select("id", "line", "row", F.posexplode(F.split("words", " ")).alias("k", "word"))
+    line = Window.partitionBy("id", "line", "row")
+    upto = line.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = {}
+    for name, seed in (("one", 1), ("two", 2)):
+        here, moved = F.xxhash64("word", "k", F.lit(seed)), F.xxhash64("word", F.col("k") - 1, F.lit(seed))
+        before = F.bit_xor(here).over(upto).bitwiseXOR(here)
+        after = F.bit_xor(moved).over(line.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).bitwiseXOR(F.bit_xor(moved).over(upto))
+        whole = F.when(F.col("k") == 0, F.bit_xor(here).over(line.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        parts |= {name: before.bitwiseXOR(after), f"whole_{name}": whole}
+    summed = word.select("id", "line", "k", *(x.alias(name) for name, x in parts.items()))
+    without = F.struct("one", "two", (F.col("k") + 1).alias("gap"))
+    whole = F.struct(F.col("whole_one").alias("one"), F.col("whole_two").alias("two"), F.lit(0).alias("gap"))
+    return summed.select("id", "line", F.explode(F.when(F.col("k") == 0, F.array(without, whole)).otherwise(F.array(without))).alias("v")).select("v.*", F.struct("id", "line").alias("at"))
+
+
+def _near(variants: DataFrame) -> DataFrame:
+    """``at`` of every line that has an earlier one within one word."""
+    least = variants.groupBy("one", "two", "gap").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    same = Window.partitionBy("one", "two")  # a row for each gap, so no more than a line has words
+    whole, cut = F.min(F.when(F.col("gap") == 0, F.col("low"))).over(same), F.min(F.when(F.col("gap") > 0, F.col("low"))).over(same)
+    least = least.select("one", "two", "gap", "high", F.when(F.col("gap") == 0, cut).otherwise(F.least("low", whole)).alias("first"))
+    return variants.join(least.where("high > first").drop("high"), ["one", "two", "gap"]).where("at > first").select("at").distinct()
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -55,28 +85,24 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     Lines are compared by their words; lines without a word stay. Earlier means a smaller id, then
     a smaller line number (from 0). An earlier line counts even if it goes itself. Rows without an
     id, or with a null text, have no lines here. Rows that repeat an id share their places."""
+    spark, root = docs.sparkSession, new_workspace(docs.sparkSession, "lines")
     lines = _lines(docs, id, text)
-    halves = _halves()
-    keyed = lines.select("at", F.unhex(F.md5(F.array_join("words", " "))).alias("key"), F.size("words").alias("n"), *(halves[k].alias(f"h{k}") for k in range(4)))
-    firsts = keyed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("copies"), F.min("n").alias("n"), *(F.min(f"h{k}").alias(f"h{k}") for k in range(4)))
 
-    long = firsts.where(F.col("n") >= least_words)
-    half = long.select("first", F.explode(F.array("h0", "h1", "h2", "h3")).alias("half"))
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    n = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1
+    keyed = lines.withColumn("n", n).select(F.struct("id", "line").alias("at"), F.unhex(F.md5("words")).alias("key"), *(h.alias(f"h{k}") for k, h in enumerate(_halves(least_words))))
+    keyed = written(keyed, "keys")
+    firsts = keyed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("copies"), *(F.min(f"h{k}").alias(f"h{k}") for k in range(4)))
+
+    half = firsts.where("h0 IS NOT NULL").select("first", F.explode(F.array("h0", "h1", "h2", "h3")).alias("half"))
     met = half.groupBy("half").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low <> high").select("half")
-    able = half.join(met, "half", "left_semi").select(F.col("first.id").alias("id"), F.col("first.line").alias("line")).distinct()
-    able = able.groupBy("id").agg(F.collect_set("line").alias("wanted"))
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(able, "id")
-    picked = texts.select("id", F.explode("wanted").alias("line"), F.split("text", "\n").alias("all"))
-    picked = picked.select(F.struct("id", "line").alias("at"), F.array_remove(F.split(F.col("all")[F.col("line")], _BLANK), "").alias("words"))
-
-    variants = _variants(picked)
-    earliest = variants.groupBy("rest", "gap").agg(F.min("at").alias("low"), F.max("at").alias("high")).where("low < high")
-    changed = variants.join(earliest.select("rest", "gap", "low"), ["rest", "gap"]).where("at > low AND gap > 0").select("at")
-    whole = variants.where("gap = 0").select("rest", F.col("at").alias("short"))
-    apart = variants.where("gap > 0").join(whole, "rest").select(F.greatest("at", "short").alias("at"))
-    near = changed.unionByName(apart).distinct()
-
-    marked = firsts.select("key", "first", "copies").join(near.select(F.col("at").alias("first"), F.lit(True).alias("near")), "first", "left")
+    able = half.join(met, "half", "left_semi").select("first.id", "first.line").distinct()
+    variants = written(_variants(lines.join(able.hint("shuffle_hash"), ["id", "line"], "left_semi")), "variants")
+
+    marked = firsts.select("key", "first", "copies").join(_near(variants).select(F.col("at").alias("first"), F.lit(True).alias("near")), "first", "left")
     marked = marked.where("near OR copies > 1").select("key", "first", F.coalesce("near", F.lit(False)).alias("near"))
     gone = keyed.select("at", "key").join(marked, "key").where("near OR at > first")
     return gone.select("at.id", "at.line")
@@ -86,9 +112,12 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text
     """The documents, all columns, without their repeated lines, and ``n_lines`` (lines of the
     given text) and ``n_removed``. A null text stays null; other lines stay in their order."""
     gone = repeated_lines(docs, id, text, least_words).groupBy("id").agg(F.collect_set("line").alias("__gone")).withColumnRenamed("id", "__id")
-    lines = F.split(text, "\n")
-    kept = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(F.filter(lines, lambda x, k: ~F.array_contains("__gone", k)), "\n"))
     out = docs.drop("n_lines", "n_removed").join(gone, docs[id] == gone["__id"], "left")
-    counts = {"n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"), "n_removed": F.coalesce(F.size("__gone"), F.lit(0)).cast("long")}
-    counts = {name: F.greatest(x, F.lit(0).cast("long")) for name, x in counts.items()}
-    return out.withColumns(counts).withColumn(text, kept).drop("__id", "__gone")
+    # The inner function names the split text, so that it is split once and not for every line.
+    stay = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), "__gone")
+    cut = F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(F.transform("__stay", lambda k: lines[k]), "\n"))[0]
+    out = out.withColumn("__stay", F.when(F.col("__gone").isNotNull() & F.col(text).isNotNull(), stay))
+    n_lines = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n"))).cast("long")
+    removed = F.when(F.col("__stay").isNull(), 0).otherwise(n_lines - F.size("__stay")).cast("long")
+    out = out.withColumns({"n_lines": n_lines, "n_removed": removed})
+    return out.withColumn(text, F.when(F.col("__stay").isNull(), F.col(text)).otherwise(cut)).drop("__id", "__gone", "__stay")

@@ -77,6 +77,13 @@ def test_repeated_lines(docs):
     assert got == brute.lines(invented(), line_dedup.LEAST_WORDS)
 
 
+def test_line_of_very_many_words(spark):
+    words = [f"w{k % 977}" for k in range(30_000)]  # made up
+    texts = [" ".join(words), "short line\n" + "\t ".join(words[:12_000] + words[12_001:]), " ".join(words[::-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [tuple(r) for r in line_dedup.repeated_lines(docs).collect()] == [(1, 1)]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
