@@ -97,12 +97,16 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
     keyed = written(keyed, "keys")
     firsts = keyed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("copies"), *(F.min(f"h{k}").alias(f"h{k}") for k in range(4)))
 
-    half = firsts.where("h0 IS NOT NULL").select("first", F.explode(F.array("h0", "h1", "h2", "h3")).alias("half"))
-    met = half.groupBy("half").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low <> high").select("half")
-    able = half.join(met, "half", "left_semi").select("first.id", "first.line").distinct()
-    variants = written(_variants(lines.join(able.hint("shuffle_hash"), ["id", "line"], "left_semi")), "variants")
-
-    marked = firsts.select("key", "first", "copies").join(_near(variants).select(F.col("at").alias("first"), F.lit(True).alias("near")), "first", "left")
+    half = firsts.where("h0 IS NOT NULL").select("first.id", "first.line", F.explode(F.array("h0", "h1", "h2", "h3")).alias("half"))
+    ends = half.groupBy("half").agg(*(f(x).alias(f"{f.__name__}_{x}") for f in (F.min, F.max) for x in ("id", "line")))
+    met = ends.where("min_id <> max_id OR min_line <> max_line").select("half")
+    # As tables, the few lines left have a known size when joins are planned: Spark then moves them and not the texts.
+    able = written(half.join(met, "half", "left_semi").select("id", "line").distinct(), "able")
+    picked = lines.join(able, ["id", "line"], "left_semi").repartition("id", "line")
+    variants = written(_variants(picked), "variants")
+
+    near = written(_near(variants), "near")
+    marked = firsts.select("key", "first", "copies").join(near.select(F.col("at").alias("first"), F.lit(True).alias("near")), "first", "left")
     marked = marked.where("near OR copies > 1").select("key", "first", F.coalesce("near", F.lit(False)).alias("near"))
     gone = keyed.select("at", "key").join(marked, "key").where("near OR at > first")
     return gone.select("at.id", "at.line")
