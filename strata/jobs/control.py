@@ -26,12 +26,14 @@ def watermark_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watermark_advance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Advances the ``source_records`` watermark to its newest extracted row and returns the
-    control table, other sources untouched."""
+    """Lands the new rows of ``source_records`` in raw, then advances its watermark to the newest
+    landed row and returns the control table, other sources untouched."""
     control = read_table(spark, tables_dir, "control_state")
     source = read_table(spark, tables_dir, "source_records")
     previous = ctl.watermark_value(control, "source_records")
-    _, new_wm = batch_measure_value(incremental_extract(source, "last_updated", previous), "last_updated", previous)
+    layers = Layers(spark, new_workspace(spark, "watermark_advance"), "source_records")
+    landed = land_raw(layers, incremental_extract(source, "last_updated", previous), next_run_id(layers))
+    _, new_wm = batch_measure_value(landed, "source_watermark", previous)
     return ctl.watermark_advance(control, "source_records", new_wm, AS_OF)
 
 
@@ -45,6 +47,14 @@ def watermark_consistency_check(spark: SparkSession, tables_dir: str) -> DataFra
     return ctl.watermark_consistency(read_table(spark, tables_dir, "control_state"), read_table(spark, tables_dir, "run_history"))
 
 
+def control_state_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the control table by one row per source, however its name was written; a real
+    watermark wins over a re-initialised or missing one."""
+    control = Layers(spark, new_workspace(spark, "control_repair"), "_")
+    control.control.write(ctl.one_row_per_source(ensure_control(control, read_table(spark, tables_dir, "control_state"))))
+    return control.control.read()
+
+
 SOURCES = [("source_records", "last_updated"), ("event_log", "event_timestamp"), ("customer_feed", "load_date")]
 
 

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.jobs.common import AS_OF, read_table
 from strata.operators import maintenance as mt
+from strata.operators.quality import hot_keys
+
+#: Columns that loads merge or deduplicate on.
+MERGE_KEYS = [
+    ("source_records", "id"),
+    ("customer_feed", "customer_id"),
+    ("customer_dim", "customer_id"),
+    ("event_log", "primary_key"),
+    ("event_log", "id"),
+    ("entity_dim", "id"),
+]
 
 
 def current_table_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +50,13 @@ def commit_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_file_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile file size per table."""
     return mt.file_size_quantiles(read_table(spark, tables_dir, "file_listing"))
+
+
+def hot_key_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keys with the most rows of every merge key column, to choose where a join or merge
+    needs salting."""
+    parts = []
+    for table, key in MERGE_KEYS:
+        found = hot_keys(read_table(spark, tables_dir, table).select(F.col(key).cast("bigint").alias(key)), key)
+        parts.append(found.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*"))
+    return reduce(DataFrame.unionByName, parts)

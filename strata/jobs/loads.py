@@ -17,6 +17,7 @@ from strata.operators.merge import upsert_scd1
 from strata.operators.quality import rows_below_watermark
 from strata.operators.reduce import duplicate_groups, latest_per_key
 from strata.plans.incremental import Layers, LoadSpec, ensure_control, land_raw, read_run_log, run_incremental_load
+from strata.sources.partitioned import PartitionedTable
 from strata.sources.tables import (
     SchemaConflictError,
     SelfOverwriteError,
@@ -270,3 +271,17 @@ def append_merge_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         raise AssertionError("a conflicting column type was not refused")
     return table_scan(spark, path, merge_schema=True).select(*SOURCE_COLUMNS)
+
+
+def partitioned_silver_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the last hour of source rows into a silver table of 256 key partitions; ``rewritten``
+    marks the rows of partitions that the batch touched, all other files stay as they were."""
+    cut = ts_literal(dt.datetime(2024, 3, 31, 23, tzinfo=UTC))
+    source = _source(spark, tables_dir).select(*SOURCE_COLUMNS)
+    silver = PartitionedTable(spark, f"{new_workspace(spark, 'partitioned_silver')}/silver", "id", "silver_partition")
+    silver.upsert(latest_rows(source.where(F.col("last_updated") <= cut)))
+    run = silver.upsert(latest_rows(source.where(F.col("last_updated") > cut)))
+    table = silver.read()
+    if table is None:
+        table = source.limit(0).withColumns({"silver_partition": F.lit(None).cast("int"), "run": F.lit(None).cast("int")})
+    return table.select(*SOURCE_COLUMNS, "silver_partition", F.col("run").eqNullSafe(F.lit(run)).alias("rewritten"))

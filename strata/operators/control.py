@@ -63,6 +63,13 @@ def watermark_advance(control: DataFrame, name: str, new_watermark: dt.datetime,
     return others.unionByName(row)
 
 
+def one_row_per_source(control: DataFrame) -> DataFrame:
+    """The control table with one row per source name, trailing spaces and case aside: the one of
+    the greatest watermark (NULL lowest), then of the latest ``processed_at``."""
+    best = F.max(F.struct("last_processed_timestamp", "processed_at")).alias("_best")
+    return control.groupBy(F.lower(F.rtrim("table_name")).alias("table_name")).agg(best).select("table_name", "_best.*")
+
+
 def run_log_row(
     spark: SparkSession,
     run_time: dt.datetime,

@@ -29,7 +29,7 @@ def join_valid_version(
     buckets its interval covers, clipped to the facts' time range (one small aggregate fetched to
     the driver). The join key is ``(key, bucket)``, so a hot key spreads over its buckets.
     """
-    bounds = facts.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
+    bounds = facts.agg(F.unix_micros(F.min(ts_col)).alias("lo"), F.unix_micros(F.max(ts_col)).alias("hi")).first()
     width = bucket_seconds * 1_000_000
     fact_cols = facts.columns
     f = facts.withColumn("_b", F.floor(F.unix_micros(ts_col) / F.lit(width)))
@@ -37,8 +37,8 @@ def join_valid_version(
     if bounds is None or bounds["lo"] is None:
         empty = dim.where(F.lit(False)).select(*select_dim)
         return facts.join(empty, how="left", on=F.lit(False)).select(*fact_cols, *[dst for _, dst in dim_columns])
-    lo = F.lit(bounds["lo"]).cast("timestamp")
-    hi = F.lit(bounds["hi"]).cast("timestamp")
+    lo = F.timestamp_micros(F.lit(bounds["lo"]))
+    hi = F.timestamp_micros(F.lit(bounds["hi"]))
     d = dim.where(
         F.col(key).isNotNull()
         & F.col(start_col).isNotNull()
