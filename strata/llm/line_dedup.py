@@ -1,21 +1,20 @@
-"""Removes lines that repeat an earlier line, give or take one word, by deletion neighbourhoods.
-
-Two lines are within one word of each other exactly if they are equal after a word is left out at
-the same place of both (one word changed), or if one equals the other without a word. So each line
-emits the digests of all its variants with one word left out, and equal digests meet in a grouped
-minimum or a join: no pair of lines is ever tried that does not match. Digests have 128 bits, so
-equal ones prove the distance.
-
-A line of n words has n variants, so only lines that can have a neighbour emit them: of two lines
-one word apart, the first or the second half is equal, and halves that no other line has are
-dropped beforehand. A variant's digest combines those of its words by exclusive or, each bound to
-its place, so all variants of a line come from running totals and their cost grows with the line,
-not with its square. Everything is built-in Spark expressions, joins, windows and aggregates.
+"""Removes lines that repeat an earlier line, give or take one word in eight, by their rarest words.
+
+The distance of two lines is the number of words to change, add or leave out, and the bound grows
+with the longer line. Lines within ``k`` words of each other share one of their ``k + 1`` rarest
+words, whatever order stands for rarity, so only lines that do are compared and no near line is
+missed. Rarity is read from a sample, which decides about the cost and not about the result.
+
+Lines are compared twice. At first a line is only its length and a sketch of 128 bits, in which an
+edit flips two bits at most; this leaves few lines. Those are then compared word by word, each word
+being one character of a string, under two independent codes of 20 bits. Both times a line looks
+for one partner and stops there, so pairs are never written out and a large group of near copies
+is soon done. Everything is built-in Spark expressions, joins and aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.sources.workspace import new_workspace
@@ -25,6 +24,15 @@ _BLANK = r"[\x20\x09-\x0D]+"
 #: Lines with fewer words are removed only if they are equal to an earlier line.
 LEAST_WORDS = 8
 
+#: One word in so many may differ, but one in any case.
+WORDS_PER_EDIT = 8
+
+#: Words up to which a line is copied to each of its rare words; longer ones are compared as pairs.
+LONG = 2048
+
+#: Share of the documents that word frequencies are read from, and the counters they go to.
+SAMPLE, COUNTERS = 1 / 16, 1 << 15
+
 
 def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     """``(id, line, words)`` for each line with a word; ``words`` is one string, joined by spaces."""
@@ -37,76 +45,112 @@ def _lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     return lines.select("id", "line", plain.alias("words")).where("words <> ''")
 
 
-def _halves(least_words: int) -> list[Column]:
-    """Digests of the halves of a line, tagged so that a line and one of one word less agree on
-    where they are cut: once as a line of its own length, once as one that lost a word."""
-    keys = []
-    for lost in (0, 1):
-        short = F.col("n") - lost
-        first = F.floor(short / 2).cast("int")
-        for part, count in (("first", first), ("last", first - short)):
-            half = F.call_function("substring_index", F.col("words"), F.lit(" "), count)
-            keys.append(F.when(F.col("n") >= least_words, F.xxhash64(short, F.lit(part), half)))
-    return keys
-
-
-def _variants(lines: DataFrame) -> DataFrame:
-    """``(one, two, gap, at)``: both parts of the digest of a line's words without the one at
-    ``gap``, for every word, and of the whole line with gap 0."""
-    word = lines.withColumn("row", F.monotonically_increasing_id()).select("id", "line", "row", F.posexplode(F.split("words", " ")).alias("k", "word"))
-    line = Window.partitionBy("id", "line", "row")
-    upto = line.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = {}
-    for name, seed in (("one", 1), ("two", 2)):
-        here, moved = F.xxhash64("word", "k", F.lit(seed)), F.xxhash64("word", F.col("k") - 1, F.lit(seed))
-        before = F.bit_xor(here).over(upto).bitwiseXOR(here)
-        after = F.bit_xor(moved).over(line.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).bitwiseXOR(F.bit_xor(moved).over(upto))
-        whole = F.when(F.col("k") == 0, F.bit_xor(here).over(line.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        parts |= {name: before.bitwiseXOR(after), f"whole_{name}": whole}
-    summed = word.select("id", "line", "k", *(x.alias(name) for name, x in parts.items()))
-    without = F.struct("one", "two", (F.col("k") + 1).alias("gap"))
-    whole = F.struct(F.col("whole_one").alias("one"), F.col("whole_two").alias("two"), F.lit(0).alias("gap"))
-    return summed.select("id", "line", F.explode(F.when(F.col("k") == 0, F.array(without, whole)).otherwise(F.array(without))).alias("v")).select("v.*", F.struct("id", "line").alias("at"))
-
-
-def _near(variants: DataFrame) -> DataFrame:
-    """``at`` of every line that has an earlier one within one word."""
-    least = variants.groupBy("one", "two", "gap").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    same = Window.partitionBy("one", "two")  # a row for each gap, so no more than a line has words
-    whole, cut = F.min(F.when(F.col("gap") == 0, F.col("low"))).over(same), F.min(F.when(F.col("gap") > 0, F.col("low"))).over(same)
-    least = least.select("one", "two", "gap", "high", F.when(F.col("gap") == 0, cut).otherwise(F.least("low", whole)).alias("first"))
-    return variants.join(least.where("high > first").drop("high"), ["one", "two", "gap"]).where("at > first").select("at").distinct()
+def _hashes(words: Column) -> Column:
+    return F.transform(F.split(words, " "), lambda w: F.xxhash64(w))
+
+
+def _frequencies(lines: DataFrame) -> bytes:
+    """The binary logarithm of the number of words at each counter."""
+    counted = lines.select(F.explode(_hashes(F.col("words"))).alias("h")).groupBy(F.pmod("h", F.lit(COUNTERS)).alias("at")).count()
+    out = bytearray(COUNTERS)
+    for at, count in counted.collect():
+        out[at] = count.bit_length()
+    return bytes(out)
+
+
+def _rarest(hashes: Column, n: Column, frequencies: bytes) -> Column:
+    """The rarest words of a line of ``n`` words, one more than may differ from a line it is near
+    to. That line can be longer, so the bound is the one of the longest that comes into question."""
+    def rank(h: Column) -> Column:
+        often = F.ascii(F.substring(F.lit(frequencies), F.pmod(h, F.lit(COUNTERS)).cast("int") + 1, 1))
+        return F.shiftleft(often.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+
+    most = F.greatest(F.lit(1), F.floor(n / (WORDS_PER_EDIT - 1))).cast("int")
+    return F.slice(F.array_sort(F.array_distinct(F.transform(hashes, rank))), F.lit(1), most + 1)
+
+
+def _sketch(hashes: Column, shift: int) -> Column:
+    """Whether the words that fall to each of 64 bits are odd in number."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, shift).bitwiseAND(F.lit(63)).cast("int"))
+    half = lambda h: F.shiftright(h, 40).bitwiseAND(F.lit(1)) == int(shift > 0)
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: F.when(half(h), bits.bitwiseXOR(bit(h))).otherwise(bits))
+
+
+def _as_characters(hashes: Column, shift: int) -> Column:
+    """A string with one character for each word, out of the 2^20 beyond the basic plane."""
+    code = lambda h: F.lpad(F.hex(F.shiftright(h, shift).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(hashes, code), "")), "UTF-32")
+
+
+def _bound() -> Column:
+    return F.greatest(F.lit(1), F.floor(F.greatest("a.n", "b.n") / WORDS_PER_EDIT)).cast("int")
+
+
+def _by_word(lines: DataFrame, name: str) -> DataFrame:
+    """A row for each rare word. That is many times the table, so it is never broadcast."""
+    return lines.withColumn("rare", F.explode("rare")).hint("merge").alias(name)
+
+
+def _fits() -> Column:
+    return (F.col("a.rare") == F.col("b.rare")) & (F.abs(F.col("a.n") - F.col("b.n")) <= _bound())
+
+
+def _able(lines: DataFrame) -> DataFrame:
+    """``(id, line)`` of the lines whose sketch is near that of another."""
+    other = (F.col("a.id") != F.col("b.id")) | (F.col("a.line") != F.col("b.line"))
+    flipped = sum(F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in ("one", "two"))
+    return _by_word(lines, "a").join(_by_word(lines, "b"), _fits() & other & (flipped <= 2 * _bound()), "left_semi").select("id", "line").distinct()
+
+
+def _near(lines: DataFrame) -> DataFrame:
+    """``(id, line)`` of the lines that are near an earlier one."""
+    earlier = F.struct("b.id", "b.line") < F.struct("a.id", "a.line")
+    one, two = (F.call_function("levenshtein", F.col(f"a.{x}"), F.col(f"b.{x}"), _bound()) >= 0 for x in ("one", "two"))
+    short = lines.where(F.col("n") <= LONG)
+    found = _by_word(short, "a").join(_by_word(short, "b"), _fits() & earlier & one & two, "left_semi").select("id", "line")
+
+    long = lines.where(F.col("n") > LONG - LONG // WORDS_PER_EDIT - 1)
+    places = long.select("id", "line", "n", "rare")
+    at = [F.struct(f"{x}.id", f"{x}.line").alias(f"at_{x}") for x in "ab"]
+    pairs = _by_word(places, "a").join(_by_word(places, "b"), _fits() & earlier).select(*at).distinct()
+    for x in "ab":
+        pairs = pairs.join(long.select(F.struct("id", "line").alias(f"at_{x}"), F.struct("n", "one", "two").alias(x)), f"at_{x}")
+    return found.unionByName(pairs.where(one & two).select("at_a.id", "at_a.line")).distinct()
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``(id, line)`` of each line that goes: all but the earliest of equal lines, and every line
-    of ``least_words`` words or more that has an earlier line within one word of it.
+    of ``least_words`` words or more that is near an earlier one of as many. Near means that at
+    most one word in eight of the longer line differs, or one word if it has fewer than 16.
 
     Lines are compared by their words; lines without a word stay. Earlier means a smaller id, then
     a smaller line number (from 0). An earlier line counts even if it goes itself. Rows without an
     id, or with a null text, have no lines here. Rows that repeat an id share their places."""
     spark, root = docs.sparkSession, new_workspace(docs.sparkSession, "lines")
-    lines = _lines(docs, id, text)
+    n = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1
+    lines = _lines(docs, id, text).withColumn("n", n)
+    frequencies = _frequencies(_lines(docs.sample(SAMPLE, seed=1), id, text))
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    n = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1
-    keyed = lines.withColumn("n", n).select(F.struct("id", "line").alias("at"), F.unhex(F.md5("words")).alias("key"), *(h.alias(f"h{k}") for k, h in enumerate(_halves(least_words))))
-    keyed = written(keyed, "keys")
-    firsts = keyed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("copies"), *(F.min(f"h{k}").alias(f"h{k}") for k in range(4)))
+    # The inner function names the hashes, so that they are made once and not for every use.
+    def features(*more) -> Column:
+        made = lambda h: F.struct(_rarest(h, F.col("n"), frequencies).alias("rare"), *(f(h, shift).alias(name) for name, f, shift in more))
+        return F.when(F.col("n") >= least_words, F.transform(F.array(_hashes(F.col("words"))), made)[0])
+
+    keyed = lines.select("id", "line", "n", F.unhex(F.md5("words")).alias("key"), features(("one", _sketch, 0), ("two", _sketch, 6)).alias("of"))
+    keyed = written(keyed.select(F.struct("id", "line").alias("at"), "key", "n", "of"), "keys")
+    firsts = written(keyed.groupBy("key").agg(F.min("at").alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("of").alias("of")), "firsts")
 
-    half = firsts.where("h0 IS NOT NULL").select("first.id", "first.line", F.explode(F.array("h0", "h1", "h2", "h3")).alias("half"))
-    ends = half.groupBy("half").agg(*(f(x).alias(f"{f.__name__}_{x}") for f in (F.min, F.max) for x in ("id", "line")))
-    met = ends.where("min_id <> max_id OR min_line <> max_line").select("half")
     # As tables, the few lines left have a known size when joins are planned: Spark then moves them and not the texts.
-    able = written(half.join(met, "half", "left_semi").select("id", "line").distinct(), "able")
-    picked = lines.join(able, ["id", "line"], "left_semi").repartition("id", "line")
-    variants = written(_variants(picked), "variants")
+    able = written(_able(firsts.where("of IS NOT NULL").select("first.*", "n", "of.*")), "able")
+    picked = lines.where(F.col("n") >= least_words).join(able, ["id", "line"], "left_semi")
+    picked = written(picked.select("id", "line", "n", features(("one", _as_characters, 0), ("two", _as_characters, 20)).alias("of")).select("id", "line", "n", "of.*"), "picked")
 
-    near = written(_near(variants), "near")
-    marked = firsts.select("key", "first", "copies").join(near.select(F.col("at").alias("first"), F.lit(True).alias("near")), "first", "left")
+    near = written(_near(picked), "near")
+    marked = firsts.select("key", "first", "copies").join(near.select(F.struct("id", "line").alias("first"), F.lit(True).alias("near")), "first", "left")
     marked = marked.where("near OR copies > 1").select("key", "first", F.coalesce("near", F.lit(False)).alias("near"))
     gone = keyed.select("at", "key").join(marked, "key").where("near OR at > first")
     return gone.select("at.id", "at.line")

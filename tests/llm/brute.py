@@ -83,16 +83,18 @@ def near(docs: list[tuple], size: int, percent: int = 80) -> dict:
     return {i: (len(s), find(i)) for i, s in sets.items()}
 
 
-def one_word_apart(a: list[str], b: list[str]) -> bool:
-    if abs(len(a) - len(b)) > 1:
-        return False
-    a, b = sorted((a, b), key=len)
-    k = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[k + 1 :] == b[k + 1 :] if len(a) == len(b) else a[k:] == b[k + 1 :]
+def edits(a: tuple, b: tuple) -> int:
+    """Words to change, add or leave out to make one line of the other."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
 
 
 def lines(docs: list[tuple], least_words: int) -> set:
-    """Places of lines that go, by trying every two distinct lines of like halves."""
+    """Places of lines that go, by trying every two distinct lines that share enough words."""
     first: dict = {}
     places = []
     for i, t in sorted(docs):
@@ -100,14 +102,15 @@ def lines(docs: list[tuple], least_words: int) -> set:
             if w := tuple(words(line)):
                 places.append((i, k, w))
                 first.setdefault(w, (i, k))
-    near, ordered = set(), sorted(first, key=first.get)
-    by = defaultdict(list)
-    for w in ordered:
+    near, earlier = set(), []
+    for w in sorted(first, key=first.get):
         if len(w) < least_words:
             continue
-        keys = {(side, n, w[: n // 2] if side else w[len(w) - (n - n // 2) :]) for n in (len(w), len(w) - 1) for side in (0, 1)}
-        if any(one_word_apart(list(x), list(w)) for key in keys for x in by[key]):
-            near.add(w)
-        for key in keys:
-            by[key].append(w)
+        own = set(w)
+        for x, theirs in earlier:
+            bound = max(1, max(len(w), len(x)) // 8)
+            if abs(len(w) - len(x)) <= bound and len(own - theirs) <= bound and edits(w, x) <= bound:
+                near.add(w)
+                break
+        earlier.append((w, own))
     return {(i, k) for i, k, w in places if w in near or first[w] != (i, k)}

@@ -77,6 +77,21 @@ def test_repeated_lines(docs):
     assert got == brute.lines(invented(), line_dedup.LEAST_WORDS)
 
 
+def test_bound_of_repeated_lines_grows_with_their_length(spark):
+    rng = random.Random(9)
+    texts = []
+    for n in (8, 15, 16, 23, 24, 40, 63, 64, 90):  # made up: lines with as many edits as may be, and with one more
+        for more in (0, 1):
+            line = [f"w{rng.randrange(500)}" for _ in range(n)]
+            other = list(line)
+            for k, at in enumerate(sorted(rng.sample(range(n), n // 8 + more), reverse=True)):
+                other[at : at + 1] = [[f"new{k}"], [], [f"new{k}", other[at]]][k % 3 if n == 90 else 0]
+            texts += [" ".join(line), " ".join(other)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r) for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == brute.lines(list(enumerate(texts)), line_dedup.LEAST_WORDS) == {(k, 0) for k in range(1, len(texts), 4)}
+
+
 def test_line_of_very_many_words(spark):
     words = [f"w{k % 977}" for k in range(30_000)]  # made up
     texts = [" ".join(words), "short line\n" + "\t ".join(words[:12_000] + words[12_001:]), " ".join(words[::-1])]
