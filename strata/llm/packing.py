@@ -38,8 +38,9 @@ class WordTokenizer:
     across it nor between letters and marks.
 
     Such a tokenizer treats every word alike wherever it stands, and a comma or full stop after a
-    letter apart from it. So words are encoded once and their ids looked up. Ids come as
-    little-endian unsigned 32-bit integers."""
+    letter apart from it. So words are encoded once and their ids looked up. What counts is the
+    letter after normalisation, which may leave an accent of its own at the end: such a word is
+    encoded with its mark. Ids come as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -49,6 +50,11 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True  # a text cannot spell a special token
         self.known: dict[str, bytes] = {"": b""}
 
+    def _ends_in_letter(self, word: str) -> bool:
+        if word[-1].isascii() or self.tokenizer.normalizer is None:
+            return word[-1].isalpha()
+        return self.tokenizer.normalizer.normalize_str(word)[-1:].isalpha()
+
     def encode(self, text: str) -> bytes:
         words = text.encode().translate(_LOWER).decode().split(" ")
         try:
@@ -57,7 +63,7 @@ class WordTokenizer:
             new = {w for w in words if w not in self.known}
         if len(self.known) + 2 * len(new) > CACHED_WORDS:
             self.known, new = {"": b""}, set(words) - {""}
-        marked = [w for w in new if len(w) > 1 and w[-1] in ",." and w[-2].isalpha()]
+        marked = [w for w in new if len(w) > 1 and w[-1] in ",." and self._ends_in_letter(w[:-1])]
         plain = [w for w in (new.difference(marked) | {w[:-1] for w in marked} | {",", "."}) if w not in self.known]
         for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()

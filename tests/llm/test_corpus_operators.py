@@ -120,6 +120,8 @@ def test_packing_places_every_token_once(docs):
     for i, text in invented():
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
         assert sum((r["ids"] for r in own), []) == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+    odd = "DİYARBAKIRİ, İ. क़, ড়. é, x."  # made up: some letters become a letter and an accent
+    assert np.frombuffer(packing.WordTokenizer(path).encode(odd), "<u4").tolist() == plain.encode(odd, add_special_tokens=False).ids
     filled = {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
         assert r["offset"] == filled.get(r["sequence_id"], 0)
