@@ -20,6 +20,7 @@ _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
+
 class UrlRule(NamedTuple):
     """Fits urls of ``host`` and its subdomains whose path starts with ``path``."""
 
@@ -62,17 +63,30 @@ def plain_address(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), r"(?:/|\.html?)$", ""))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The whole url that a link on the page ``url`` leads to; null if it leads to no page."""
+    host, path = F.concat(F.lit("http://"), host_of(url)), path_of(url)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)?", 1))
+    own = F.when(target.startswith("/"), target).when(target.startswith("?"), F.concat(path, target)).otherwise(F.concat(folder, target))
+    own_path = F.regexp_replace(F.regexp_extract(own, r"(?s)^[^?#]*", 0), r"(/\.\.?)$", "$1/")
+    up = lambda kept: F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1)))
+    step = lambda kept, part: F.when(part == "..", up(kept)).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+    straight = F.array_join(F.aggregate(F.split(own_path, "/"), F.array().cast("array<string>"), step), "/")
+    relative = F.concat(host, straight, F.regexp_extract(own, r"(?s)^[^?#]*(.*)$", 1))
+    return (
+        F.when((target == "") | target.startswith("#"), None)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), F.when(target.contains("://"), target))
+        .otherwise(relative)
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Links ``(a, b)`` between addresses: a page and its plain spelling, the target of its
-    canonical link and that of an immediate refresh. A target given by path only lies on the
-    page's host; any other relative target is left out."""
-    def target(pattern: str) -> Column:
-        found = F.regexp_extract(html, pattern, 1)
-        scheme = F.concat(F.lit("http://"), host_of(F.col(url)))
-        whole = F.when(found.startswith("//"), F.concat(F.lit("http:"), found)).when(found.startswith("/"), F.concat(scheme, found)).when(found.contains("://"), found)
-        return F.when(whole.isNotNull(), plain_address(whole))
-
-    ends = F.array(plain_address(F.col(url)), target(_CANONICAL), target(_REFRESH))
+    canonical link and that of an immediate refresh. A target counts by its full address, which
+    rules may fit, and by its plain spelling."""
+    targets = [resolved(F.replace(F.regexp_extract(html, x, 1), F.lit("&amp;"), F.lit("&")), F.col(url)) for x in (_CANONICAL, _REFRESH)]
+    ends = F.array(plain_address(F.col(url)), *(F.when(t.isNotNull(), f(t)) for t in targets for f in (address, plain_address)))
     links = pages.where(F.col(url).contains("://")).select(address(F.col(url)).alias("a"), F.explode(ends).alias("b"))
     return links.where("a <> b")
 

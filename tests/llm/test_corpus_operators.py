@@ -160,6 +160,17 @@ def test_url_verdicts_follow_redirects(spark):
     assert got == {1: (None, "block"), 2: (None, "block"), 3: ("bad.org/ok/", "allow"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow")}
 
 
+def _verdicts(spark, pages, rules):
+    table = spark.createDataFrame([(k, u, f'<link rel="canonical" href="{to}">' if to else "") for k, (u, to) in enumerate(pages)], "page_id long, url string, html string")
+    return [r["verdict"] for r in url_filter.judge_urls(table, url_filter.page_links(table), rules).orderBy("page_id").collect()]
+
+
+def test_relative_targets_and_closing_slashes(spark):
+    rules = [url_filter.UrlRule("block", "x.com", "/de/")]
+    pages = [("http://x.com/a/b", "../de/c"), ("http://x.com/a/d", "de/c"), ("http://x.com/e", "de/next.html"), ("http://y.com/f", "http://x.com/de/"), ("http://x.com/g/h", "./../../de/."), ("http://x.com/i", "mailto:de/")]
+    assert _verdicts(spark, pages, rules) == ["block", "allow", "block", "block", "block", "allow"]
+
+
 def test_components_of_a_long_path(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 90), (90, 95), (7, 7), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
