@@ -19,6 +19,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
+_TRACING = r"^(?i)(?:utm_\w+|gclid|fbclid|msclkid)(?:=|$)|^$"
 
 
 class UrlRule(NamedTuple):
@@ -59,8 +60,11 @@ def address(url: Column) -> Column:
 
 
 def plain_address(url: Column) -> Column:
-    """The address without query, closing slash and ``.html``, which lead to the same page."""
-    return F.concat(host_of(url), F.regexp_replace(path_of(url), r"(?:/|\.html?)$", ""))
+    """The address without closing slash, ``.html`` and the query's parameters that only trace
+    where a visitor came from, which lead to the same page."""
+    query = F.split(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), "&")
+    query = F.array_join(F.filter(query, lambda p: ~p.rlike(_TRACING)), "&")
+    return F.concat(host_of(url), F.regexp_replace(path_of(url), r"(?:/|\.html?)$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
 def resolved(target: Column, url: Column) -> Column:

@@ -171,6 +171,12 @@ def test_relative_targets_and_closing_slashes(spark):
     assert _verdicts(spark, pages, rules) == ["block", "allow", "block", "block", "block", "allow"]
 
 
+def test_pages_chosen_by_query_are_apart(spark):
+    rules = [url_filter.UrlRule("block", "bad.org", "/")]
+    pages = [("http://x.com/index.php?id=1", "http://bad.org/a"), ("http://x.com/index.php?id=2", ""), ("http://x.com/index.php?utm_source=z&id=1", "")]
+    assert _verdicts(spark, pages, rules) == ["block", "allow", "block"]
+
+
 def test_components_of_a_long_path(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 90), (90, 95), (7, 7), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
