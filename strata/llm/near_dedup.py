@@ -27,8 +27,8 @@ from strata.llm.components import connected_components
 from strata.llm.words import mix, slices, text_bytes, words
 from strata.sources.workspace import new_workspace
 
-#: Bands and values in each: two sets of similarity 0.8 share a band but for 3 cases in 100,000.
-BANDS, ROWS = 20, 4
+#: Values of a signature, and the chance at which two sets at the threshold may share no band.
+VALUES, UNSEEN = 80, 3e-5
 
 #: Signature values compared at a time, and the chance at which a true pair may be given up.
 BATCH, MISS = 16, 1e-5
@@ -36,7 +36,16 @@ BATCH, MISS = 16, 1e-5
 #: Members of one part of a group; a cell holds two parts at most.
 CELL = 256
 
-_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+def banding(percent: int) -> tuple[int, int, int]:
+    """Bands, values in each, and values of the whole signature for a threshold: the longest bands
+    of which enough fit into ``VALUES``, or more values if even bands of one do not."""
+    for rows in range(8, 0, -1):
+        apart = 1 - (percent / 100) ** rows
+        bands = int(np.ceil(np.log(UNSEEN) / np.log(apart))) if apart > 0 else 1
+        if bands * rows <= VALUES:
+            return bands, rows, VALUES
+    return bands, 1, -(-bands // BATCH) * BATCH
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,33 +65,35 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     return keys[new], np.searchsorted(doc[new], np.arange(len(offsets)))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Size, fingerprint, band keys and signature of each document's shingle set."""
+    n_bands, rows, values = banding(percent)
+    factors = mix(np.arange(1, values + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         for a, b in slices(offsets):
             keys, first = _shingles(data, offsets[a : b + 1], size)
             count = np.diff(first)
             full = np.flatnonzero(count)
-            signature = np.zeros((b - a, BANDS * ROWS), np.uint32)
+            signature = np.zeros((b - a, values), np.uint32)
             one, two = np.zeros(b - a, np.uint64), np.zeros(b - a, np.uint64)
             if len(full):
                 start = first[:-1][full]
-                for k, factor in enumerate(_FACTORS):
+                for k, factor in enumerate(factors):
                     signature[full, k] = np.minimum.reduceat(((keys * factor) >> np.uint64(32)).astype(np.uint32), start)
-                one[full], two[full] = np.add.reduceat(mix(keys), start), np.add.reduceat(mix(keys ^ _FACTORS[0]), start)
-            bands = np.zeros((b - a, BANDS), np.uint64)
-            for r in range(ROWS):
-                bands = mix(bands + signature[:, r::ROWS])
-            bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-            width = 2 * BANDS * ROWS
+                one[full], two[full] = np.add.reduceat(mix(keys), start), np.add.reduceat(mix(keys ^ factors[0]), start)
+            bands = np.zeros((b - a, n_bands), np.uint64)
+            for r in range(rows):
+                bands = mix(bands + signature[:, r : n_bands * rows : rows])
+            bands = mix(bands + np.arange(n_bands, dtype=np.uint64))
+            width = 2 * values
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0)[a:b],
                     pa.array(count.astype(np.int64)),
                     pa.array(one.view(np.int64)),
                     pa.array(two.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, (b - a + 1) * BANDS, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
+                    pa.ListArray.from_arrays(np.arange(0, (b - a + 1) * n_bands, n_bands, dtype=np.int32), bands.view(np.int64).ravel()),
                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), b - a, [None, pa.py_buffer(signature.astype(np.uint16).tobytes())]).cast(pa.binary()),
                 ],
                 names=["id", "n_shingles", "one", "two", "bands", "signature"],
@@ -96,7 +107,7 @@ def least_matches(percent: int, miss: float = MISS) -> list[int]:
     n - m + 1) posterior; a pair goes on while the part over the threshold is ``miss`` or more."""
     grid = (np.arange(20_000) + 0.5) / 20_000
     out = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, banding(percent)[2] + 1, BATCH):
         for m in range(n + 1):
             log = m * np.log(grid) + (n - m) * np.log1p(-grid)
             mass = np.exp(log - log.max())
@@ -221,7 +232,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: st
     spark, path = docs.sparkSession, new_workspace(docs.sparkSession, "near-dedup")
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     schema = "id long, n_shingles long, one long, two long, bands array<long>, signature binary"
-    texts.mapInArrow(partial(_sketch, size=shingle), schema).write.parquet(f"{path}/sketches")
+    texts.mapInArrow(partial(_sketch, size=shingle, percent=percent), schema).write.parquet(f"{path}/sketches")
     sketches = spark.read.schema(schema).parquet(f"{path}/sketches")
 
     named = sketches.where("id IS NOT NULL AND n_shingles > 0")

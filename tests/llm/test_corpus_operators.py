@@ -65,6 +65,16 @@ def test_near_duplicates(docs):
     assert got == {i: (n, c, c == i) for i, (n, c) in want.items()}
 
 
+def test_near_duplicates_at_a_low_threshold(spark):
+    texts = []
+    for k in range(60):  # made up: pairs that share exactly half of their words
+        own = lambda part, n: " ".join("".join(chr(97 + int(c)) for c in f"{k:02}{part}{i:02}") for i in range(n))
+        texts += [f"{own(0, 30)} {own(1, 15)}", f"{own(0, 30)} {own(2, 15)}"]
+    pairs = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle=1, percent=50)
+    assert by_id(pairs, "component_id") == {k: (k - k % 2,) for k in range(120)}
+    assert near_dedup.banding(80) == (20, 4, 80)
+
+
 def test_quality_features(docs):
     got = quality_rules.with_quality(docs.select("doc_id", "text"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
