@@ -141,9 +141,15 @@ def write_snapshot(groups: DataFrame, path: str) -> Snapshot:
 def add_batch(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     """Groups of snapshot and batch together, ``(digest, keep_id, copies)``, for a batch grouped
     by ``group_digests``. A text that the snapshot holds keeps the snapshot's id, unless the
-    batch brings a smaller one."""
-    dealt = batch.select(_bucket(snapshot.buckets), "*")
-    screened = dealt.groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket")).applyInPandas(
+    batch brings a smaller one.
+
+    A batch larger than the snapshot is dealt further: each bucket has several parts, and each
+    part a copy of the bucket's filter."""
+    parts = batch.count() // (BUCKET_DIGESTS * snapshot.buckets) + 1
+    part = F.pmod(F.xxhash64("digest", F.lit("part")), F.lit(parts))
+    dealt = batch.select((_bucket(snapshot.buckets) * parts + part).alias("bucket"), "*")
+    filters = snapshot.filters.select(F.explode(F.sequence(F.col("bucket") * parts, F.col("bucket") * parts + parts - 1)).alias("bucket"), "filter")
+    screened = dealt.groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInPandas(
         _screen_bucket, "bucket long, digest binary, keep_id long, copies long, maybe boolean"
     )
     known = snapshot.digests.select("digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies"))

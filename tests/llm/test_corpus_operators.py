@@ -51,6 +51,21 @@ def test_fuse_filter_has_no_false_negative():
     assert len(exact_dedup.BinaryFuse.build(keys[:0]).dump()) > 0
 
 
+def test_large_batch_on_a_small_snapshot_is_dealt_to_many_groups(spark, tmp_path, monkeypatch):
+    screen = exact_dedup._screen_bucket
+
+    def watched(rows, filters):
+        assert len(rows) < 60
+        return screen(rows, filters)
+
+    monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 20)
+    monkeypatch.setattr(exact_dedup, "_screen_bucket", watched)
+    groups = spark.range(405).selectExpr("unhex(sha2(string(id), 256)) digest", "id keep_id", "1L copies")
+    snapshot = exact_dedup.write_snapshot(groups.where("keep_id < 10"), str(tmp_path))
+    got = exact_dedup.add_batch(snapshot, groups.where("keep_id >= 5")).collect()
+    assert {r["keep_id"]: r["copies"] for r in got} == {k: 2 if 5 <= k < 10 else 1 for k in range(405)} and len(got) == 405
+
+
 def test_repeated_passages(docs):
     from pyspark.sql import functions as F
 
