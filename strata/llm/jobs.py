@@ -19,7 +19,10 @@ from strata.llm.line_dedup import remove_repeated_lines
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.packing import pack_documents
 from strata.llm.quality_rules import with_quality
+from strata.llm.source_audit import audit_sources
 from strata.llm.substring_dedup import remove_repeated_passages
+from strata.llm.subword_lm import score_documents
+from strata.llm.token_alignment import align_documents
 from strata.llm.url_filter import UrlRule, judge_urls, page_links
 from strata.llm.warc import read_archives, write_archives
 from strata.sources.workspace import new_workspace
@@ -99,3 +102,20 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is, by a model learnt from six in seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    out = score_documents(_table(spark, tables_dir, "documents"), ~held_out, tokenizer_file("piece_bpe_32k.model"))
+    return out.withColumn("held_out", ~F.col("train")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_correspondence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's byte-level tokens line up with its tokens of the piece vocabulary."""
+    return align_documents(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that tell each one."""
+    return audit_sources(_table(spark, tables_dir, "documents"))
