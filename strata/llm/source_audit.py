@@ -126,8 +126,9 @@ def _merge_runs(least_docs: int):
 def term_frequencies(docs: DataFrame, least_docs: int = 10) -> DataFrame:
     """``lang, term, source, n, lang_n``: occurrences in each source, and in all of the language, of
     the terms that at least ``least_docs`` documents of the language hold."""
+    # Terms come first in the order, as their first bytes mostly decide a comparison.
     runs = docs.select("lang", "source", "text").mapInArrow(index_blocks, _RUN)
-    return runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source").mapInArrow(_merge_runs(least_docs), _FREQUENCY)
+    return runs.repartition("lang", "term").sortWithinPartitions("term", "lang", "source").mapInArrow(_merge_runs(least_docs), _FREQUENCY)
 
 
 def _share(count: str, total: str) -> Column:
@@ -193,7 +194,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 10, top: int = 10, lang: st
     tallies = entries.groupBy("lang", "source", "p", "p0").agg(F.count("*").alias("times"))
     one = tallies.join(other, "lang").where("source <> item").groupBy("lang", "source", "item")
     one = one.agg(F.sum(F.col("times") * (_distance("p", "q0") - _distance("p0", "q0"))).alias("value"))
-    by_term = entries.select("lang", "term", "source", "p", "p0").repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
+    by_term = entries.select("lang", "term", "source", "p", "p0").repartition("lang", "term").sortWithinPartitions("term", "lang", "source")
     both = by_term.mapInArrow(_shared_terms, "lang string, source string, item string, value long")
     sides = F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
     either = one.unionAll(both).select("lang", sides.alias("pair"), "value").select("lang", "pair.source", "pair.item", "value")
