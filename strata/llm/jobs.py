@@ -113,7 +113,7 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_correspondence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How every document's byte-level tokens line up with its tokens of the piece vocabulary."""
-    return align_documents(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return align_documents(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,6 +130,12 @@ class Lattice:
         with np.errstate(divide="ignore"):
             return safe + np.log(np.exp(stacked - safe).sum(axis=0))
 
+    @staticmethod
+    def _totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct key, and the sum of its values."""
+        keys, place = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(place, values)
+
     def _forward(self, weights: list[np.ndarray], n: int, length: int) -> list[np.ndarray]:
         reached = [np.zeros(n)]
         for to in range(1, length + 1):
@@ -154,14 +160,16 @@ class Lattice:
             left = [np.zeros(n)]  # from each place to the end, the last place first
             for start in range(length - 1, -1, -1):
                 left.append(self._sum([weights[s - 1][:, start] + left[length - start - s] for s in range(1, min(length - start, len(weights)) + 1)]))
+            before, after = np.array(reached).T, np.array(left[::-1]).T  # by word and place
             for size, (piece, weight) in enumerate(zip(pieces, weights, strict=True), 1):
-                for start in range(length - size + 1):
-                    share = np.exp(reached[start] + weight[:, start] + left[length - start - size] - reached[-1]) * times[at]
-                    known = piece[:, start] >= 0
-                    out += np.bincount(piece[known, start], share[known], len(out))
-                    if size == 1 and start and not known.all():
-                        for c in np.unique(codes[~known, start]):
-                            np.add.at(out, spelled[int(c)], share[~known & (codes[:, start] == c)].sum())
+                word, start = np.nonzero(np.isfinite(weight))
+                share = np.exp(before[word, start] + weight[word, start] + after[word, start + size] - before[word, -1]) * times[at[word]]
+                used = piece[word, start]
+                known = used >= 0
+                out += np.bincount(used[known], share[known], len(out))
+                if not known.all():
+                    for c, total in zip(*self._totals(codes[word[~known], start[~known]], share[~known]), strict=True):
+                        np.add.at(out, spelled[int(c)], total)
         return out
 
     @staticmethod

@@ -18,13 +18,16 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.byte_bpe import PATTERN, read_ranks
 from strata.llm.blocks import block_keys, in_blocks, with_values
 from strata.sources.workspace import new_workspace
 
@@ -36,70 +39,65 @@ _LINE = re.compile(r"(?<=\S)(?=\n)")
 _PAIR = 1 << 31  # marks the number of an irregular link's pair; other links are the first side's id
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: the byte's own character if it is
-    visible, else the next one from U+0100 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class TokenPair:
-    """A byte-level tokenizer (``tokenizers`` file) and a piece tokenizer (``sentencepiece`` model),
-    with the bytes of their tokens."""
+    """A byte-level tokenizer (rank file) and a piece tokenizer (``sentencepiece`` model), with the
+    bytes of their tokens."""
 
-    def __init__(self, bytes_path: str, pieces_path: str):
+    def __init__(self, ranks_path: str, pieces_path: str):
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.a, self.b = Tokenizer.from_file(bytes_path), sentencepiece.SentencePieceProcessor(model_file=pieces_path)
-        self.a.encode_special_tokens = True  # a text cannot spell a special token
-        letters = _byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode() for token, i in self.a.get_vocab().items()}
+        ranks = read_ranks(ranks_path)
+        self.a = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
         size = range(self.b.get_piece_size())
         pieces = [self.b.id_to_piece(i) for i in size]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(size, pieces, strict=True)]
         same = {data: i for i, data in reversed(list(enumerate(self.b_bytes))) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))}
-        self.same = np.full(max(self.a_bytes) + 1, -1, np.int64)  # first side's id -> other id of the same bytes
-        for i, data in self.a_bytes.items():
-            self.same[i] = same.get(data, -1)
-        self.blank = self.b.piece_to_id("▁")
+        self.same = np.full(max(ranks.values()) + 1, -1, np.int64)  # first side's id -> other id of the same bytes
+        self.a_size = np.zeros(len(self.same), np.int64)
+        for data, i in ranks.items():
+            self.same[i], self.a_size[i] = same.get(data, -1), len(data)
+        self.b_size = np.fromiter(map(len, self.b_bytes), np.int64)
+        self.names = np.array([f"{i}{end}" for i in range(max(len(self.same), len(size))) for end in ",|;\n"], object)
         self.cuts = not any(re.search("[^▁]▁|\n", p) for p in pieces)
         self.known: dict[str, tuple | None] = {}
-        self.pairs: dict[tuple[int, int], int] = {}
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
-        """Links of a piece as codes, its groups as text, and how many tokens each side has; None if
-        a side's tokens do not spell the piece."""
-        one, two = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        data = text.encode()
-        if b"".join(one) != data or b"".join(two) != data:
-            return None
-        codes, groups, i, j, from_a, from_b, end_a, end_b = [], [], 0, 0, 0, 0, 0, 0
-        while i < len(a):
-            end_a += len(one[i])
-            i += 1
-            while end_b < end_a:
-                end_b += len(two[j])
-                j += 1
-            if end_a == end_b:
-                x, y = a[i - 1], b[j - 1]
-                if i - from_a == j - from_b == 1 and self.same[x] == y:
-                    codes.append(x)
-                else:
-                    codes.append(_PAIR | self.pairs.setdefault((x, y), len(self.pairs)))
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                from_a, from_b = i, j
-        return np.array(codes, "<u4").tobytes(), ";".join(groups), len(a), len(b)
+        self.pairs: dict[int, int] = {}
+
+    def _align(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple]:
+        """For pieces of text given as both sides' ids: links as codes, groups as text, and how many
+        tokens each side has. All pieces lie behind one another, so it takes one pass over their ends."""
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
+        one, two = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((a, n_a), (b, n_b)))
+        _, last_a, last_b = np.intersect1d(np.cumsum(self.a_size[one]), np.cumsum(self.b_size[two]), assume_unique=True, return_indices=True)
+        x, y = one[last_a], two[last_b]
+        regular = (np.diff(last_a, prepend=-1) == 1) & (np.diff(last_b, prepend=-1) == 1) & (self.same[x] == y)
+        codes = x.astype("<u4")
+        codes[~regular] = [_PAIR | self.pairs.setdefault(p, len(self.pairs)) for p in (x << 32 | y)[~regular].tolist()]
+        pieces_end = np.searchsorted(last_a, np.cumsum(n_a) - 1)  # each piece's last group
+
+        # Ids as text, each with what follows it, in the order of groups and sides.
+        after_a, after_b = np.zeros(len(one), np.int64), np.zeros(len(two), np.int64)
+        after_a[last_a], after_b[last_b] = 1, 2
+        after_b[last_b[pieces_end]] = 3
+        group = np.r_[2 * np.searchsorted(last_a, np.arange(len(one))), 2 * np.searchsorted(last_b, np.arange(len(two))) + 1]
+        names = self.names[np.r_[4 * one + after_a, 4 * two + after_b][np.argsort(group, kind="stable")]]
+        edges = (4 * np.r_[0, pieces_end + 1]).tolist()
+        data = codes.tobytes()
+        return zip((data[i:j] for i, j in pairwise(edges)), "".join(names.tolist()).split("\n"), n_a.tolist(), n_b.tolist())
 
     def _encode(self, texts: list[str]) -> list[tuple | None]:
-        """Aligns pieces of text, each as it stands behind another one."""
-        first = [t.ids for t in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        # The second tokenizer puts a blank before each text. It stands for the piece's own blank, or
-        # makes a token of its own before a line feed.
+        """Aligns pieces of text, each as it stands behind another one; None for one that the second
+        tokenizer does not spell byte by byte."""
+        # This tokenizer puts a blank before each text. It stands for the piece's own blank, or makes
+        # a token of its own before a line feed.
         second = self.b.encode([t[1:] if t[0] == " " else t for t in texts], num_threads=1)
-        return [self._align(t, a, b if t[0] == " " else b[1:]) for t, a, b in zip(texts, first, second, strict=True)]
+        second = [b if t[0] == " " else b[1:] for t, b in zip(texts, second, strict=True)]
+        good = [k for k, (t, b) in enumerate(zip(texts, second, strict=True)) if b"".join(map(self.b_bytes.__getitem__, b)) == t.encode()]
+        out: list[tuple | None] = [None] * len(texts)
+        if good:
+            for k, found in zip(good, self._align([self.a.encode_ordinary(texts[k]) for k in good], [second[k] for k in good])):
+                out[k] = found
+        return out
 
     def _learn(self, chunks: set[str]) -> None:
         lines = {c: _LINE.split(c) for c in chunks}
@@ -111,7 +109,7 @@ class TokenPair:
                 self.known[chunk] = None if None in found else tuple(join(part) for join, part in zip((b"".join, ";".join, sum, sum), zip(*found, strict=True), strict=True))
 
     def align(self, text: str) -> tuple | None:
-        """As ``_align`` for a blank and the text; None too if the text is empty."""
+        """As ``_encode`` for a blank and the text; None too if the text is empty."""
         if not text:
             return None
         text = " " + text
@@ -133,8 +131,8 @@ class TokenPair:
 
 
 @lru_cache(maxsize=1)
-def _tokenizers(bytes_name: str, pieces_name: str) -> TokenPair:
-    return TokenPair(SparkFiles.get(bytes_name), SparkFiles.get(pieces_name))
+def _tokenizers(ranks_name: str, pieces_name: str) -> TokenPair:
+    return TokenPair(SparkFiles.get(ranks_name), SparkFiles.get(pieces_name))
 
 
 _ARRAYS = {"ids": None, "n_a": pa.int64(), "n_b": pa.int64(), "n_links": pa.int64(), "groups": pa.string()}
@@ -147,7 +145,7 @@ def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[end] - total[end - lengths]
 
 
-def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str, id: str = "doc_id", text: str = "text") -> DataFrame:
+def align_documents(docs: DataFrame, ranks_path: str, pieces_path: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, its tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``,
     ``n_best`` (links whose pair of ids is, over all documents, the most frequent one of its second
     id), ``count_sum`` (how often the links' pairs occur over all documents, summed) and
@@ -157,9 +155,9 @@ def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str, id: str
     spell byte by byte, has no tokens: all numbers are 0 and the digest is empty text. Rows that repeat
     an id each count and are returned; other columns are not read."""
     spark = docs.sparkSession
-    for path in (bytes_path, pieces_path):
+    for path in (ranks_path, pieces_path):
         spark.sparkContext.addFile(path)
-    names = os.path.basename(bytes_path), os.path.basename(pieces_path)
+    names = os.path.basename(ranks_path), os.path.basename(pieces_path)
     kind = docs.schema[id].dataType
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +179,8 @@ def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str, id: str
             same += np.bincount(code[regular], minlength=len(same))
             used, place, counts = np.unique(code[~regular] - _PAIR, return_inverse=True, return_counts=True)
             code[~regular] = _PAIR | place.astype(np.uint32)
-            pairs = np.array(list(both.pairs), np.int64).reshape(-1, 2)[used] if len(used) else np.zeros((0, 2), np.int64)
-            yield row(block=block, ids=ids, n_a=n_a, n_b=n_b, n_links=links, groups=digests, codes=code.tobytes(), keys=pairs[:, 0] << 32 | pairs[:, 1], counts=counts)
+            pairs = np.fromiter(both.pairs, np.int64, len(both.pairs))[used]
+            yield row(block=block, ids=ids, n_a=n_a, n_b=n_b, n_links=links, groups=digests, codes=code.tobytes(), keys=pairs, counts=counts)
         at = np.flatnonzero(same)
         if len(at):
             yield row(same_ids=at.astype(np.int32), same_counts=same[at])

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import source_audit, subword_lm, token_alignment
+from strata.llm.byte_bpe import read_ranks
 from tests.llm.brute import sha, words
 from tests.llm.test_corpus_operators import invented
 
@@ -101,8 +102,7 @@ def test_tokens_are_aligned(docs, rows):
     paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
     a, b = Tokenizer.from_file(paths[0]), sentencepiece.SentencePieceProcessor(model_file=paths[1])
     a.encode_special_tokens = True
-    letters = token_alignment._byte_letters()
-    one = {i: bytes(letters.get(c, 0) for c in t) for t, i in a.get_vocab().items()}
+    one = {i: token for token, i in read_ranks(vocabulary("byte_bpe_50k.tiktoken")).items()}
     two = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i in range(b.get_piece_size()) for p in [b.id_to_piece(i)]]
     texts, count = [], Counter()
     for i, text, *_ in rows:
@@ -120,7 +120,7 @@ def test_tokens_are_aligned(docs, rows):
     for (_, y), n in count.items():
         best[y] = max(best[y], n)
     want = [(str(i), len(x), len(y), len(ls), len(ls), sum(count[k] == best[k[1]] for k in ls), sum(count[k] for k in ls), "" if g is None else sha(g)) for i, x, y, ls, g in texts]
-    got = token_alignment.align_documents(docs, *paths).collect()
+    got = token_alignment.align_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), paths[1]).collect()
     assert sorted((str(r[0]), *r[1:]) for r in got) == sorted(want)
 
 
@@ -172,5 +172,5 @@ def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     pieces = vocabulary("piece_bpe_32k.model")
     assert source_audit.audit_sources(none).count() == 0
-    assert token_alignment.align_documents(none, vocabulary("byte_bpe_50k.json"), pieces).count() == 0
+    assert token_alignment.align_documents(none, vocabulary("byte_bpe_50k.tiktoken"), pieces).count() == 0
     assert subword_lm.score_documents(none, F.lit(True), pieces).count() == 0
