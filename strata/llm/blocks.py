@@ -2,13 +2,14 @@
 
 Documents are encoded in blocks of bounded size. A block lists each of its distinct keys once and
 refers to them by place, so a key that is frequent everywhere costs one row for each block. Only
-these rows are shuffled by key; the values found go back to their blocks as arrays in key order.
+these rows are shuffled by key; the values found go back to their blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -40,7 +41,18 @@ def block_keys(blocks: DataFrame, keys: str, *columns: str) -> DataFrame:
 
 
 def with_values(blocks: DataFrame, keys: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
-    """The blocks with the ``columns`` of ``found``, which has a row for every ``key``, as arrays in
-    the order of a block's keys. A block without keys has nulls there."""
-    entries = keys.select("block", "pos", "key").join(found, "key").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("pos", *columns))).alias("__found"))
-    return blocks.join(entries, "block", "left").withColumns({c: F.col(f"__found.{c}") for c in columns}).drop("__found")
+    """The blocks with ``found``, which holds the ``columns`` of the table ``found`` for each of the
+    block's keys; ``values_of`` puts them in order. ``found`` has a row for every ``key``."""
+    entries = keys.select("block", "pos", "key").join(found, "key").groupBy("block").agg(F.collect_list(F.struct("pos", *columns)).alias("found"))
+    return blocks.join(entries, "block", "left")
+
+
+def values_of(found: pa.ListScalar, column: str) -> np.ndarray:
+    """One column's values for a block's keys, in the order of the keys; a block may have none."""
+    if found.values is None:
+        return np.zeros(0, np.int64)
+    fields = dict(zip((f.name for f in found.values.type), found.values.flatten(), strict=True))
+    values = fields[column].to_numpy()
+    out = np.empty_like(values)
+    out[fields["pos"].to_numpy()] = values
+    return out

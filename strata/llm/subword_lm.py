@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import block_keys, in_blocks, with_values
+from strata.llm.blocks import block_keys, in_blocks, values_of, with_values
 from strata.sources.workspace import new_workspace
 
 #: Characters of words that are taken through the lattice at once.
@@ -267,7 +267,7 @@ def score_documents(docs: DataFrame, train: Column, vocabulary_path: str, rounds
             for k in range(len(batch)):
                 value = lambda name: batch.column(name)[k]
                 codes, lengths = np.frombuffer(value("codes").as_py(), "<u4"), value("lengths").values.to_numpy()
-                c, cost = (np.zeros(0), np.zeros(0)) if value("c").values is None else (value(x).values.to_numpy() for x in ("c", "cost"))
+                c, cost = (values_of(value("found"), x) for x in ("c", "cost"))
                 doc = np.repeat(np.arange(len(lengths)), lengths)
                 total = lambda x: np.bincount(doc, x[codes], len(lengths))
                 base = total(np.log10(c + 1)) + np.log10(ends + 1) - (lengths + 1) * np.log10(tokens + distinct + 1)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.byte_bpe import PATTERN, read_ranks
-from strata.llm.blocks import block_keys, in_blocks, with_values
+from strata.llm.blocks import block_keys, in_blocks, values_of, with_values
 from strata.sources.workspace import new_workspace
 
 #: Pieces of text that a worker remembers, in some 200 MB.
@@ -218,7 +218,7 @@ def align_documents(docs: DataFrame, ranks_path: str, pieces_path: str, id: str
                 count[~pair], second[~pair] = regular[code[~pair]], identity[code[~pair]]
                 if pair.any():
                     place = code[pair] - _PAIR
-                    count[pair] = batch.column("total")[row].values.to_numpy()[place]
+                    count[pair] = values_of(batch.column("found")[row], "total")[place]
                     second[pair] = batch.column("keys")[row].values.to_numpy()[place] & 0xFFFFFFFF
                 links = values["n_links"].to_numpy()
                 out = [values["ids"], values["n_a"], values["n_b"], links, links, _sums(count == most[second], links), _sums(count, links), values["groups"]]
