@@ -245,7 +245,7 @@ def incremental_load_daily_batches(spark: SparkSession, tables_dir: str) -> Data
         visible = source.where(F.col("last_updated") < ts_literal(nxt))
         run_incremental_load(layers, visible, spec, nxt, refresh_gold=False, bronze=False)
         day = nxt
-    return layers.silver.read()
+    return layers.silver.rows()
 
 
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,20 +2,20 @@
 
 One run:
 
-1. look up the source's watermark in the control table (a missing name starts at 1900-01-01);
-2. extract rows strictly newer than it (the predicate reaches the scan or the database);
-3. land them once in raw under the run's id, admitting new columns; a replayed run id that
-   already landed is not written twice;
-4. measure the landed rows (count, greatest watermark), never a re-read of the source;
-5. upsert bronze by key (audit columns, latest row per key), then silver from valid rows;
-6. refresh gold from the silver snapshot;
-7. advance the control watermark, last of all and only for a non-empty batch, so a run that stops
-   anywhere before is made up for by the next one: it extracts the same rows again, and the
-   merges by key take them without repeating any (raw then holds them once per attempt);
-8. append one run-log row (``FAILED`` with NULL count if any step fails).
-
-Every table except the append-only raw layer and run log is a ``VersionedTable``, so no step
-overwrites the data it reads and a crash leaves the previous complete version readable.
+1. look up the source's watermark in the control table (a missing name starts at 1900-01-01). If
+   a run stopped after landing rows, what it landed counts as read;
+2. extract rows strictly newer than that (the predicate reaches the scan or the database);
+3. land them once in raw under the run's id, admitting new columns. Raw gets no row twice;
+4. merge into bronze, then silver, every landed run that the layer does not hold yet. The newest run
+   that a layer holds is the id under which its files lie, so the record and the rows are one write;
+5. refresh gold from the silver snapshot;
+6. advance the control watermark, last of all and only if rows above it have landed, so a run that
+   stops anywhere before is made up for by the next one;
+7. append one run-log row (``FAILED`` with NULL count if any step fails);
+8. on request, compact the layers and delete files that no state still to be readable needs.
+
+A run's id is its time in seconds, so files tell when they were replaced. Bronze and silver lie in key
+partitions, and a batch rewrites only those that it touches. No step overwrites the data it reads.
 """
 
 from __future__ import annotations
@@ -26,21 +26,24 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.ordering import OrderSpec
-from strata.functions.timestamps import utc
+from strata.functions.timestamps import ts_literal, utc
 from strata.operators.aggregate import batch_measure_value, gold_aggregate
 from strata.operators.control import run_log_row, watermark_advance, watermark_value
 from strata.operators.filters import add_audit_columns, incremental_extract, keep_valid
-from strata.operators.merge import upsert_scd1
 from strata.operators.reduce import latest_per_key
 from strata.sources import fs
-from strata.sources.tables import MARKER, VersionedTable, check_and_widen_schema, create_or_merge, store_schema
+from strata.sources.compaction import MAX_FILE_BYTES
+from strata.sources.partitioned import PartitionedTable, create_or_merge
+from strata.sources.tables import MARKER, VersionedTable, check_and_widen_schema, store_schema, stored_schema
 
 
 @dataclass
 class LoadSpec:
-    """What to load and how to reduce it."""
+    """What to load and how to reduce it. A batch's rows replace those of their keys, or with
+    ``newest_wins`` only older ones by the load's order. ``key`` is one whole-number column."""
 
     name: str
     key: Sequence[str]
@@ -51,9 +54,20 @@ class LoadSpec:
     gold_avg: str | None = None
     gold_sum: str | None = None
     silver_drop: Sequence[str] = ()
+    order_by: Sequence[OrderSpec] = ()
+    newest_wins: bool = False
 
     def order(self) -> list[OrderSpec]:
-        return [(self.wm_col, "desc", "last"), *self.tie_order]
+        return list(self.order_by) or [(self.wm_col, "desc", "last"), *self.tie_order]
+
+
+@dataclass
+class Upkeep:
+    """What a load does for its layers in the end: rewrite partitions of many small files, and delete
+    files that were replaced ``retain_hours`` or longer ago."""
+
+    retain_hours: int = 168
+    max_bytes: int = MAX_FILE_BYTES
 
 
 @dataclass
@@ -63,9 +77,11 @@ class Layers:
     spark: SparkSession
     root: str
     name: str
+    key: str = "id"
+    partitions: int = 16  # of bronze and silver; enough that one of them fits a few tasks
     raw: str = field(init=False)
-    bronze: VersionedTable = field(init=False)
-    silver: VersionedTable = field(init=False)
+    bronze: PartitionedTable = field(init=False)
+    silver: PartitionedTable = field(init=False)
     gold: VersionedTable = field(init=False)
     control: VersionedTable = field(init=False)
     run_log: str = field(init=False)
@@ -73,8 +89,8 @@ class Layers:
     def __post_init__(self) -> None:
         r = self.root.rstrip("/")
         self.raw = f"{r}/raw/{self.name}"
-        self.bronze = VersionedTable(self.spark, f"{r}/bronze/{self.name}")
-        self.silver = VersionedTable(self.spark, f"{r}/silver/{self.name}")
+        self.bronze = PartitionedTable(self.spark, f"{r}/bronze/{self.name}", self.key, "key_part", self.partitions)
+        self.silver = PartitionedTable(self.spark, f"{r}/silver/{self.name}", self.key, "key_part", self.partitions)
         self.gold = VersionedTable(self.spark, f"{r}/gold/{self.name}")
         self.control = VersionedTable(self.spark, f"{r}/_control")
         self.run_log = f"{r}/_run_log"
@@ -106,21 +122,74 @@ def ensure_control(layers: Layers, seed: DataFrame | None) -> DataFrame:
 def land_raw(layers: Layers, batch: DataFrame, run_id: int) -> DataFrame:
     """Appends the batch to raw as the run's own folder and returns the landed rows.
 
-    A run id whose folder is complete is not written again. New columns are admitted; a column
+    A run id whose folder is complete is not written again; one that a crash left incomplete is
+    refused, as every new run takes a new id. New columns are admitted; a column
     whose type clashes with raw's is refused before anything is written.
     """
     spark = layers.spark
     target = layers.raw_run_path(run_id)
     if not fs.exists(spark, f"{target}/{MARKER}"):
         widened = check_and_widen_schema(spark, layers.raw, batch.schema)
-        batch.write.mode("overwrite").parquet(target)
         store_schema(spark, layers.raw, widened)
+        batch.write.parquet(target)
     return spark.read.parquet(target)
 
 
-def next_run_id(layers: Layers) -> int:
+def landed_runs(layers: Layers, since: int = -1) -> list[int]:
+    """Ids of the complete runs in raw from ``since`` on, oldest first."""
+    markers = fs.glob_names(layers.spark, f"{layers.raw}/load_run=*/{MARKER}")
+    return sorted(run for run in (int(m.rsplit("/", 2)[-2].split("=")[1]) for m in markers) if run >= since)
+
+
+def read_landed(layers: Layers, runs: Sequence[int]) -> DataFrame:
+    """The rows of landed runs with ``load_run``; rows landed before a column came read NULL for it."""
+    schema = T.StructType(stored_schema(layers.spark, layers.raw).fields + [T.StructField("load_run", T.LongType())])
+    return layers.spark.read.option("basePath", layers.raw).schema(schema).parquet(*map(layers.raw_run_path, runs))
+
+
+def next_run_id(layers: Layers, as_of: dt.datetime | None = None) -> int:
+    """The run's time in seconds, or one more than the last run's id if that is greater."""
     runs = [int(n.split("=")[1]) for n in fs.list_names(layers.spark, layers.raw) if n.startswith("load_run=")]
-    return max(runs) + 1 if runs else 0
+    return max([0 if as_of is None else int(utc(as_of).timestamp()), *(r + 1 for r in runs)])
+
+
+def merge_landed(layers: Layers, table: PartitionedTable, spec: LoadSpec, as_of: dt.datetime, valid_only: bool) -> None:
+    """Merges the landed runs that ``table`` does not hold yet, as if each had been merged in turn."""
+    runs = landed_runs(layers, table.newest_run() + 1)
+    if not runs:
+        return
+    landed = read_landed(layers, runs)
+    if len(runs) > 1:  # an invalid row must not hide a valid one of an earlier run
+        landed = latest_per_key(landed, [*spec.key, "load_run"], spec.order())
+        landed = landed.where(F.coalesce(_rule(spec), F.lit(False))) if valid_only else landed
+    rows = add_audit_columns(latest_per_key(landed.drop("load_run"), spec.key, spec.order()), as_of, spec.valid)
+    if valid_only:
+        rows = keep_valid(rows).drop(*spec.silver_drop)
+
+    def newest(old: DataFrame, batch: DataFrame) -> DataFrame:
+        return latest_per_key(old.unionByName(batch, allowMissingColumns=True), spec.key, spec.order())
+
+    create_or_merge(table, rows, runs[-1], newest if spec.newest_wins else None)
+
+
+def _rule(spec: LoadSpec) -> Column:
+    return F.lit(spec.valid) if isinstance(spec.valid, bool) else spec.valid
+
+
+def maintain(layers: Layers, upkeep: Upkeep, as_of: dt.datetime) -> list[str]:
+    """Compacts bronze and silver and expires old files of all three layers (gold is written anew in
+    few files by each run). Returns expired folders that earlier sessions wrote and that so stay."""
+    last = int(utc(as_of).timestamp()) - upkeep.retain_hours * 3600
+    for table in (layers.bronze, layers.silver):
+        table.compact(upkeep.max_bytes)
+    return [folder for table in (layers.bronze, layers.silver, layers.gold) for folder in table.expire(last)]
+
+
+def readable_states(layers: Layers, upkeep: Upkeep) -> list[int]:
+    """The runs after which silver can still be read: the newest, and each whose next run came less
+    than the retention time before it."""
+    runs = landed_runs(layers)
+    return [run for run, after in zip(runs, [*runs[1:], None]) if after is None or after > runs[-1] - upkeep.retain_hours * 3600]
 
 
 def append_run_log(layers: Layers, row: DataFrame) -> None:
@@ -136,31 +205,37 @@ def run_incremental_load(
     run_id: int | None = None,
     refresh_gold: bool = True,
     bronze: bool = True,
+    upkeep: Upkeep | None = None,
 ) -> LoadResult:
-    """One watermark load of ``source`` through all layers (see the module docstring)."""
+    """One watermark load of ``source`` through all layers (see the module docstring). The result
+    counts the landed rows above the stored watermark, those of a run that had stopped included."""
     spark = layers.spark
     as_of = utc(as_of)
-    if run_id is None:
-        run_id = next_run_id(layers)
     try:
+        if run_id is None:
+            run_id = next_run_id(layers, as_of)
         control = ensure_control(layers, control_seed)
         previous = watermark_value(control, spec.name)
-        batch = incremental_extract(source, spec.wm_col, previous)
-        landed = land_raw(layers, batch, run_id)
-        records, new_wm = batch_measure_value(landed, "source_watermark", previous)
-        if records > 0:
-            reduced = latest_per_key(landed, spec.key, spec.order())
-            audited = add_audit_columns(reduced, as_of, spec.valid)
-            if bronze:
-                create_or_merge(layers.bronze, audited, lambda t, s: upsert_scd1(t, s, spec.key, validate=False))
-            valid_rows = keep_valid(audited).drop(*spec.silver_drop)
-            create_or_merge(layers.silver, valid_rows, lambda t, s: upsert_scd1(t, s, spec.key, validate=False))
+        # Runs that silver lacks, and the newest one it holds, whose watermark may not have been stored.
+        open_runs = landed_runs(layers, layers.silver.newest_run())
+        landed_wm = previous
+        if open_runs:
+            _, landed_wm = batch_measure_value(read_landed(layers, open_runs), "source_watermark", previous)
+        land_raw(layers, incremental_extract(source, spec.wm_col, max(previous, landed_wm)), run_id)
+        landed = read_landed(layers, [*(r for r in open_runs if r != run_id), run_id])
+        records, new_wm = batch_measure_value(landed.where(F.col("source_watermark") > ts_literal(previous)), "source_watermark", previous)
+        if bronze:
+            merge_landed(layers, layers.bronze, spec, as_of, valid_only=False)
+        merge_landed(layers, layers.silver, spec, as_of, valid_only=True)
         if refresh_gold and spec.gold_avg is not None:
-            silver = layers.silver.read()
-            if silver is not None:
-                layers.gold.write(gold_aggregate(silver, spec.gold_dims, spec.gold_avg, spec.gold_sum))
+            silver = layers.silver.rows()
+            silver = landed.limit(0) if silver is None else silver
+            gold = gold_aggregate(silver, spec.gold_dims, spec.gold_avg, spec.gold_sum)
+            layers.gold.write(gold.hint("rebalance"), version=run_id)
         if records > 0:
             layers.control.write(watermark_advance(control, spec.name, new_wm, as_of))
+        if upkeep is not None:
+            maintain(layers, upkeep, as_of)
     except Exception:
         append_run_log(layers, run_log_row(spark, as_of, spec.name, None, None, "FAILED"))
         raise

@@ -89,11 +89,16 @@ def widen(old: T.StructType | None, new: T.StructType) -> T.StructType:
     return T.StructType(old.fields + [T.StructField(f.name, f.dataType, True) for f in new.fields if f.name not in known])
 
 
+def stored_schema(spark: SparkSession, folder: str) -> T.StructType | None:
+    """The schema kept in ``folder/_schema.json``."""
+    text = fs.read_text(spark, f"{folder}/{SCHEMA_FILE}")
+    return None if text is None else T.StructType.fromJson(json.loads(text))
+
+
 def check_and_widen_schema(spark: SparkSession, folder: str, incoming: T.StructType) -> T.StructType:
     """Checks ``incoming`` against the schema stored in ``folder/_schema.json`` (raising
     ``SchemaConflictError`` on a type clash) and returns the widened schema, not yet stored."""
-    text = fs.read_text(spark, f"{folder}/{SCHEMA_FILE}")
-    stored = None if text is None else T.StructType.fromJson(json.loads(text))
+    stored = stored_schema(spark, folder)
     if stored is not None:
         clash = _type_conflicts(stored, incoming)
         if clash:
@@ -121,6 +126,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: set[str] = set()  # folders that this object wrote, the only ones it may delete
 
     def _version_path(self, version: int, attempt: int = 0) -> str:
         base = f"{self.path}/{RUN_PREFIX}{version:012d}"
@@ -172,8 +178,22 @@ class VersionedTable:
         if clash:
             raise SelfOverwriteError(f"refusing to overwrite {target}: the plan reads its files")
         df.write.mode("errorifexists").parquet(target)
+        self._written.add(target.rsplit("/", 1)[1])
         return version
 
+    def expire(self, version: int) -> list[str]:
+        """Deletes the snapshots that one up to ``version`` replaced. Only folders that this object
+        wrote itself are deleted; those of earlier sessions are returned, for their owner to remove."""
+        complete = self._complete()
+        order, others = sorted(complete), []
+        for old, new in zip(order, order[1:]):
+            if new <= version:
+                if complete[old].rsplit("/", 1)[1] in self._written:
+                    fs.delete_own(self.spark, complete[old])
+                else:
+                    others.append(complete[old])
+        return others
+
 
 def create_or_merge(table: VersionedTable, source: DataFrame, merge, version: int | None = None) -> int:
     """First run creates the table from ``source``; later runs write ``merge(current, source)``
