@@ -80,3 +80,8 @@ def multi_source_incremental_extract(spark: SparkSession, tables_dir: str) -> Da
     return spark.createDataFrame(
         rows, "table_name string, previous_watermark timestamp, records_processed bigint, new_watermark timestamp"
     )
+
+
+def load_durations_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long load runs take per source, and which task takes the most time."""
+    return ctl.load_durations(read_table(spark, tables_dir, "task_runs"))

@@ -16,8 +16,9 @@ from strata.operators.merge import upsert_scd1 as upsert
 from strata.operators.quality import arrival_lag, integrity_faults, status_transitions
 from strata.operators.scd2 import repair_versions
 from strata.operators.sequence import number_in_time_order
+from strata.operators.snapshots import daily_counts
 from strata.plans import customer_dimension as cd
-from strata.sources.tables import VersionedTable
+from strata.sources.tables import VersionedTable, overwrite_table, table_scan
 from strata.sources.workspace import new_workspace
 
 
@@ -174,3 +175,18 @@ def customer_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled.where(F.col("reject_reason").isNotNull()).write.parquet(f"{root}/quarantine")
     accepted = spark.read.parquet(f"{root}/accepted")
     return accepted.unionByName(spark.read.parquet(f"{root}/quarantine"))
+
+
+def daily_customers_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold table of how many customers held each status at the end of each day of the quarter."""
+    columns = ["name", "email", "address", "status", "load_date"]
+    nothing = {"file_arrival": F.lit(None).cast("timestamp"), "source_file": F.lit(None).cast("string")}
+    old = _dim(spark, tables_dir).withColumns(nothing).withColumns({"at": F.col("effective_date"), "origin": F.lit(0)})
+    new = _feed(spark, tables_dir).withColumns({"at": F.col("load_date"), "origin": F.lit(1)})
+    wanted = ["customer_id", "at", "origin", "file_arrival", "source_file", *columns]
+    log = old.select(*wanted).unionAll(new.select(*wanted)).where("customer_id IS NOT NULL")
+    status = F.lower(F.trim("status"))
+    counts = daily_counts(log, "customer_id", "at", wanted[2:], status, dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+    path = f"{new_workspace(spark, 'customers_by_status')}/gold"
+    overwrite_table(counts.select("snapshot_date", F.col("state").alias("status"), F.col("members").alias("customers")), path)
+    return table_scan(spark, path)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.common import AS_OF, read_table
-from strata.operators.quality import dedup_stats, integrity_faults, landing_lag, redelivered
-from strata.operators.reduce import latest_per_key as latest
+from strata.operators.quality import dedup_stats, integrity_faults, landing_lag, redelivered, with_taken
+from strata.operators.reduce import dedup_first, latest_per_key as latest, rows_missing
 from strata.operators.scd2 import repair_versions
 from strata.operators.temporal import join_valid_version
 from strata.plans import entity_dimension as ed
-from strata.sources.tables import overwrite_table, table_scan
+from strata.sources.tables import append_table, overwrite_table, table_scan
 from strata.sources.workspace import new_workspace
 
 
@@ -106,3 +106,23 @@ def events_with_entity_version(spark: SparkSession, tables_dir: str) -> DataFram
         "end_date",
         [("name", "dim_name"), ("hash", "dim_hash"), ("start_date", "dim_start_date")],
     )
+
+
+EVENT_KEY = ["primary_key", "event_timestamp"]
+
+
+def late_event_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds to silver the events that daily watermark loads skipped because they came late, each once,
+    and returns them. What silver holds decides, so a second backfill adds nothing."""
+    events = _events(spark, tables_dir)
+    arrival = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1))
+    replayed = with_taken(events.withColumn("arrival_date", arrival)).select(*events.columns, "taken")
+    first = ["source_file", "id", "name", "hash"]
+    root = new_workspace(spark, "late_events")
+    dedup_first(replayed.where("taken").drop("taken"), EVENT_KEY, first).write.parquet(f"{root}/silver")
+    silver = table_scan(spark, f"{root}/silver")
+    skipped = dedup_first(replayed.where("NOT taken").drop("taken"), EVENT_KEY, first)
+    rows_missing(skipped, silver, EVENT_KEY).write.parquet(f"{root}/backfill")  # fixed before silver changes
+    added = table_scan(spark, f"{root}/backfill")
+    append_table(added, f"{root}/silver")
+    return added

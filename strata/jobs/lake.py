@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from strata.jobs.common import AS_OF, read_table
 from strata.operators import maintenance as mt
 from strata.operators.quality import hot_keys
+from strata.sources.appended import CompactingTable
+from strata.sources.workspace import new_workspace
 
 #: Columns that loads merge or deduplicate on.
 MERGE_KEYS = [
@@ -60,3 +62,20 @@ def hot_key_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         found = hot_keys(read_table(spark, tables_dir, table).select(F.col(key).cast("bigint").alias(key)), key)
         parts.append(found.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def auto_compacted_appends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends the event log day by day to a table that compacts itself, and returns what each append
+    left behind. The log is dealt to days first, so no append scans more than its own day."""
+    root = new_workspace(spark, "compacted_appends")
+    day = F.try_to_date(F.regexp_extract("source_file", r"^raw/events/(\d{4}-\d{2}-\d{2})/", 1))
+    events = read_table(spark, tables_dir, "event_log").withColumn("arrival_date", day)
+    events.hint("rebalance", F.col("arrival_date")).write.partitionBy("arrival_date").parquet(f"{root}/days")
+    staged = spark.read.schema(events.schema).parquet(f"{root}/days")
+    days = dict(map(tuple, staged.groupBy("arrival_date").count().collect()))  # bounded by the calendar
+    table, out = CompactingTable(spark, f"{root}/bronze"), []
+    for d in sorted(days, key=lambda d: (d is None, d)):
+        folder = f"{root}/days/arrival_date={'__HIVE_DEFAULT_PARTITION__' if d is None else d}"
+        table.append(spark.read.schema(events.drop("arrival_date").schema).parquet(folder))
+        out.append((d, days[d], table.read().count(), table.small_files()))
+    return spark.createDataFrame(out, "arrival_date date, rows_appended long, table_rows long, small_files long")

@@ -16,7 +16,16 @@ from strata.operators.filters import keep_valid
 from strata.operators.merge import upsert_scd1
 from strata.operators.quality import rows_below_watermark
 from strata.operators.reduce import duplicate_groups, latest_per_key
-from strata.plans.incremental import Layers, LoadSpec, ensure_control, land_raw, read_run_log, run_incremental_load
+from strata.plans.incremental import (
+    Layers,
+    LoadSpec,
+    Upkeep,
+    ensure_control,
+    land_raw,
+    read_run_log,
+    readable_states,
+    run_incremental_load,
+)
 from strata.sources.partitioned import PartitionedTable
 from strata.sources.tables import (
     SchemaConflictError,
@@ -248,6 +257,24 @@ def incremental_load_daily_batches(spark: SparkSession, tables_dir: str) -> Data
     return layers.silver.rows()
 
 
+def incremental_load_with_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily loads that compact their layers and delete files replaced over a week ago; returns the
+    states of silver that can still be read, with what each of them holds."""
+    layers, upkeep = Layers(spark, new_workspace(spark, "maintained_loads"), SOURCE), Upkeep(retain_hours=168)
+    source = _source(spark, tables_dir).select(*SOURCE_COLUMNS)
+    for day in range(15):
+        run_time = dt.datetime(2024, 3, 18, tzinfo=UTC) + dt.timedelta(days=day)
+        run_incremental_load(layers, source.where(F.col("last_updated") < ts_literal(run_time)), load_spec(), run_time, upkeep=upkeep)
+    states = readable_states(layers, upkeep)
+    out = None
+    for run in states:
+        silver = layers.silver.rows(as_of=run)
+        state = (source.limit(0) if silver is None else silver).agg(F.count(F.lit(1)).alias("rows"), F.sum("other_measure").alias("total_measure"))
+        state = state.select(F.timestamp_seconds(F.lit(run)).alias("run_time"), "rows", "total_measure", F.lit(run == states[-1]).alias("live"))
+        out = state if out is None else out.unionAll(state)
+    return out
+
+
 def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run log written in two appends to one table and read back."""
     path = f"{new_workspace(spark, 'append_table')}/run_log"

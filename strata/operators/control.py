@@ -111,6 +111,27 @@ def run_health(run_log: DataFrame) -> DataFrame:
     )
 
 
+def load_durations(task_runs: DataFrame, last_task: str = "agg") -> DataFrame:
+    """Per source: its loads, how many finished, the median and greatest seconds from a load's first
+    task start to the end of its last task, and the task that took the most time over all attempts.
+
+    A load is finished once ``last_task`` succeeded; waits and failed attempts count as part of it.
+    Exact repeats of a row count once. Ties go to the alphabetically first task."""
+    runs = task_runs.dropDuplicates()
+    done = F.coalesce(_status_is("SUCCESS"), F.lit(False)) & (F.col("task_key") == last_task)
+    loads = runs.groupBy("source_table", "load_id").agg(F.min("started_at").alias("start"), F.min(F.when(done, F.col("ended_at"))).alias("end"))
+    seconds = (F.unix_micros("end") - F.unix_micros("start")) / F.lit(1e6)
+    per_source = loads.withColumn("seconds", seconds).groupBy("source_table").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.count("end").alias("finished_loads"),
+        F.median("seconds").alias("median_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )
+    spent = runs.where("ended_at IS NOT NULL").groupBy("source_table", "task_key").agg(F.sum(F.unix_micros("ended_at") - F.unix_micros("started_at")).alias("spent"))
+    slowest = spent.groupBy("source_table").agg(F.min_by("task_key", F.struct(-F.col("spent"), "task_key")).alias("slowest_task"))
+    return per_source.join(slowest, "source_table", "left")
+
+
 def watermark_consistency(control: DataFrame, run_log: DataFrame) -> DataFrame:
     """Compares each source's control watermark with the watermark its last successful run
     logged: ``missing``, ``match``, ``control_ahead`` or ``log_ahead``."""

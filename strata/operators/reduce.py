@@ -84,6 +84,13 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[OrderSpec])
     )
 
 
+def rows_missing(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key tuple ``table`` does not hold, NULL equal to NULL."""
+    held = table.select(*(F.col(k).alias(f"_held_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys]
+    return df.join(held, same, "left_anti")
+
+
 def duplicate_groups(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) that occur more than once."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)

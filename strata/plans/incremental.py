@@ -57,8 +57,10 @@ class LoadSpec:
     order_by: Sequence[OrderSpec] = ()
     newest_wins: bool = False
 
-    def order(self) -> list[OrderSpec]:
-        return list(self.order_by) or [(self.wm_col, "desc", "last"), *self.tie_order]
+    def order(self, df: DataFrame | None = None) -> list[OrderSpec]:
+        """The preferred row first, by the columns that ``df`` has so far."""
+        specs = list(self.order_by) or [(self.wm_col, "desc", "last"), *self.tie_order]
+        return specs if df is None else [s for s in specs if (s if isinstance(s, str) else s[0]) in df.columns]
 
 
 @dataclass
@@ -78,7 +80,7 @@ class Layers:
     root: str
     name: str
     key: str = "id"
-    partitions: int = 16  # of bronze and silver; enough that one of them fits a few tasks
+    partitions: int = 4  # of bronze and silver; thousands for large tables, so that a batch touches few bytes
     raw: str = field(init=False)
     bronze: PartitionedTable = field(init=False)
     silver: PartitionedTable = field(init=False)
@@ -153,6 +155,15 @@ def next_run_id(layers: Layers, as_of: dt.datetime | None = None) -> int:
     return max([0 if as_of is None else int(utc(as_of).timestamp()), *(r + 1 for r in runs)])
 
 
+def unstored_runs(layers: Layers, control: DataFrame, name: str) -> list[int]:
+    """Landed runs whose watermark may not have reached the control table, because they stopped before
+    or found nothing new: those after the run at whose time the source's row was last written."""
+    runs = landed_runs(layers)
+    stored = [r[0] for r in control.where(F.col("table_name") == name).select(F.unix_seconds("processed_at")).collect()] if runs else []
+    since = max((run for run in runs if run in stored), default=layers.silver.newest_run() - 1)
+    return [run for run in runs if run > since]
+
+
 def merge_landed(layers: Layers, table: PartitionedTable, spec: LoadSpec, as_of: dt.datetime, valid_only: bool) -> None:
     """Merges the landed runs that ``table`` does not hold yet, as if each had been merged in turn."""
     runs = landed_runs(layers, table.newest_run() + 1)
@@ -160,14 +171,15 @@ def merge_landed(layers: Layers, table: PartitionedTable, spec: LoadSpec, as_of:
         return
     landed = read_landed(layers, runs)
     if len(runs) > 1:  # an invalid row must not hide a valid one of an earlier run
-        landed = latest_per_key(landed, [*spec.key, "load_run"], spec.order())
+        landed = latest_per_key(landed, [*spec.key, "load_run"], spec.order(landed))
         landed = landed.where(F.coalesce(_rule(spec), F.lit(False))) if valid_only else landed
-    rows = add_audit_columns(latest_per_key(landed.drop("load_run"), spec.key, spec.order()), as_of, spec.valid)
+    rows = add_audit_columns(latest_per_key(landed.drop("load_run"), spec.key, spec.order(landed)), as_of, spec.valid)
     if valid_only:
         rows = keep_valid(rows).drop(*spec.silver_drop)
 
     def newest(old: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_per_key(old.unionByName(batch, allowMissingColumns=True), spec.key, spec.order())
+        both = old.unionByName(batch, allowMissingColumns=True)
+        return latest_per_key(both, spec.key, spec.order(both))
 
     create_or_merge(table, rows, runs[-1], newest if spec.newest_wins else None)
 
@@ -216,13 +228,10 @@ def run_incremental_load(
             run_id = next_run_id(layers, as_of)
         control = ensure_control(layers, control_seed)
         previous = watermark_value(control, spec.name)
-        # Runs that silver lacks, and the newest one it holds, whose watermark may not have been stored.
-        open_runs = landed_runs(layers, layers.silver.newest_run())
-        landed_wm = previous
-        if open_runs:
-            _, landed_wm = batch_measure_value(read_landed(layers, open_runs), "source_watermark", previous)
+        unstored = unstored_runs(layers, control, spec.name)
+        landed_wm = batch_measure_value(read_landed(layers, unstored), "source_watermark", previous)[1] if unstored else previous
         land_raw(layers, incremental_extract(source, spec.wm_col, max(previous, landed_wm)), run_id)
-        landed = read_landed(layers, [*(r for r in open_runs if r != run_id), run_id])
+        landed = read_landed(layers, sorted({*unstored, run_id}))
         records, new_wm = batch_measure_value(landed.where(F.col("source_watermark") > ts_literal(previous)), "source_watermark", previous)
         if bronze:
             merge_landed(layers, layers.bronze, spec, as_of, valid_only=False)

@@ -60,10 +60,11 @@ def file_stream_inferred(
 ) -> DataFrame:
     """As ``file_stream``, with the schema inferred once from the files present at the first
     run and stored at ``schema_path`` (keep it beside the checkpoint); later runs reuse it, so
-    columns that appear later stay out until the stored schema is widened on purpose."""
+    columns that appear later stay out until the stored schema is widened on purpose. Text formats
+    get types too, as far as ``options`` ask for them (``inferTimestamp`` for times in JSON)."""
     schema = stored_schema(spark, schema_path)
     if schema is None:
-        schema = spark.read.format(fmt).load(path).schema
+        schema = spark.read.format(fmt).options(**(options or {})).load(path).schema
         fs.write_text(spark, schema_path, schema.json())
     return file_stream(spark, path, schema, fmt, max_files_per_trigger, options)
 

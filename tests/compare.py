@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "source_records", "customer_feed", "customer_dim", "event_log", "entity_dim", "control_state",
-    "run_history", "table_commits", "file_listing",
+    "run_history", "table_commits", "file_listing", "task_runs",
 ]
 
 
