@@ -183,6 +183,17 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 
 def drop_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, with their own columns only."""
-    gone = exact_duplicates(docs, id, text).where("not kept").select(F.col("doc_id").alias("__gone")).distinct().hint("merge")  # grows with the corpus
-    return docs.join(gone, docs[id] == gone["__gone"], "left_anti")
+    """The documents that stay, with their own columns only.
+
+    Id and text together tell which rows go, so an id that repeats loses none of its other texts. Of
+    rows that agree in both, one stays. A row without an id goes if an equal text has one."""
+    spark, path = docs.sparkSession, new_workspace(docs.sparkSession, "drop-duplicates")
+    rows = exact_duplicates(docs, id, text).groupBy(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
+    rows.agg(F.first("kept").alias("__kept"), F.count("*").alias("__rows")).where("NOT __kept OR __rows > 1").write.parquet(f"{path}/found")
+    found = spark.read.schema("__id long, __digest string, __kept boolean, __rows long").parquet(f"{path}/found")
+    keyed = docs.withColumn("__text", F.sha2(normalised(text), 256))
+    same = F.col(id).cast("long").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__digest"))
+    out = keyed.join(found, same, "left_anti")
+    if found.where("__kept").limit(1).count():
+        out = out.unionAll(keyed.join(found.where("__kept"), same, "left_semi").dropDuplicates([id, "__text"]))
+    return out.drop("__text")

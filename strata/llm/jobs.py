@@ -89,7 +89,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality features of every document and the rules' verdict."""
-    docs = with_quality(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    docs = with_quality(_table(spark, tables_dir, "documents").select("doc_id", "text", "lang"), lang="lang")
     first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return docs.select("doc_id", *(f"quality.{x}" for x in first), "quality.n_lines", "quality.n_stop_words", "quality.n_exclaims")
 

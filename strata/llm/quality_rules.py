@@ -17,7 +17,8 @@ _BLANK = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 8
 
-#: Frequent function words of the corpus languages: English, German, French, Spanish.
+#: Languages whose frequent function words are listed: English, German, French, Spanish.
+LISTED = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in a is that for it with as was on by be are "
     "der die und das ist nicht mit ein eine zu den von auf im dem sich als "
@@ -77,7 +78,7 @@ def _repeat_words(hashes: str) -> str:
     return f"if(size(array_distinct({hashes})) = size({hashes}), 0, {covered})"
 
 
-def with_quality(docs: DataFrame, text: str = "text", column: str = "quality", rules: tuple[Rule, ...] = RULES, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+def with_quality(docs: DataFrame, text: str = "text", column: str = "quality", rules: tuple[Rule, ...] = RULES, min_words: int = 20, max_repeat_percent: int = 30, lang: str | None = None) -> DataFrame:
     """Adds one struct column with the features of each text and the verdict on it.
 
     Features (long): ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (characters
@@ -87,6 +88,9 @@ def with_quality(docs: DataFrame, text: str = "text", column: str = "quality", r
     ``max_repeat_percent`` percent of them in repeated windows. ``kept``: neither that nor any
     broken rule.
 
+    ``lang`` names a column with each text's language, if known: prose of a language whose function
+    words are not listed breaks no rule about them.
+
     A null text counts as empty; it has no words and is not kept. Other columns, rows that repeat
     and an existing column of another name pass through unchanged."""
     body = F.coalesce(F.col(text), F.lit(""))
@@ -104,7 +108,8 @@ def with_quality(docs: DataFrame, text: str = "text", column: str = "quality", r
     }
     q = "__counts"
     base_failed = (F.col(f"{q}.n_words") < min_words) | (100 * F.col(f"{q}.n_repeat_words") > max_repeat_percent * F.col(f"{q}.n_words"))
-    broken = reduce(or_, (r.broken(q) for r in rules), F.lit(False))
+    listed = F.lit(True) if lang is None else F.coalesce(F.lower(lang).isin(*LISTED), F.lit(True))
+    broken = reduce(or_, (r.broken(q) & listed if r.feature == "n_stop_words" else r.broken(q) for r in rules), F.lit(False))
     return (
         docs.withColumns(
             {

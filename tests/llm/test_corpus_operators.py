@@ -218,7 +218,35 @@ def test_rows_without_or_with_the_same_id(spark):
     text = " ".join(f"w{k}" for k in range(30))
     odd = spark.createDataFrame([(None, text), (None, None), (2, text), (2, text), (5, text)], "doc_id long, text string")
     kept = lambda df: sorted(str(r["doc_id"]) for r in df.collect())
-    assert kept(exact_dedup.drop_duplicates(odd)) == ["2", "2", "None", "None"]
+    assert kept(exact_dedup.drop_duplicates(odd)) == ["2", "None"]  # one of the equal rows, and the null text
     assert kept(near_dedup.drop_near_duplicates(odd)) == ["2", "2", "None", "None"]
     assert substring_dedup.remove_repeated_passages(odd).where("n_removed = 0").count() == 3
     assert line_dedup.remove_repeated_lines(odd).count() == 5
+
+
+def test_a_repeated_id_loses_no_text_of_its_own(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a  b"), (2, "own text"), (3, "c"), (3, "c")], "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.drop_duplicates(docs).collect())) == [(1, "a b"), (2, "own text"), (3, "c")]
+
+
+def test_prose_of_a_language_without_listed_words_is_kept(spark):
+    # Made-up sentences in Polish and Russian.
+    polish = "Wczoraj wieczorem poszliśmy razem nad rzekę, gdzie dzieci karmiły kaczki, a starsi rozmawiali spokojnie o pogodzie, ogrodach oraz planach następnego tygodnia, zanim zrobiło się ciemno."
+    russian = "Вчера вечером мы пошли вместе к реке, где дети кормили уток, а взрослые спокойно говорили о погоде, садах и планах на следующую неделю, пока не стало совсем темно вокруг."
+    docs = spark.createDataFrame([(1, polish, "pl"), (2, russian, "ru"), (3, russian, "en"), (4, "x", "pl")], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality_rules.keep_good(docs, lang="lang").collect()) == [1, 2]
+
+
+def test_the_pipeline_keeps_clean_texts_and_packs_each_once(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(3)
+    prose = lambda: " ".join(rng.choice(["the", "of", "and", "river", "stone", "walked", "quiet", "garden", "evening", "letter"]) + rng.choice("abcdefgh") * (rng.random() < 0.7) for _ in range(60))
+    texts = [prose() for _ in range(6)]
+    made = [(k, x, "en", "s", len(x)) for k, x in enumerate([*texts, texts[0], "### $$$ " * 30, None])]
+    spark.createDataFrame(made, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in out} == set(range(6))
+    for doc in range(6):
+        pieces = sorted((r.start, r.length, r.doc_tokens) for r in out if r.doc_id == doc)
+        assert sum(n for _, n, _ in pieces) == pieces[0][2] and [s for s, _, _ in pieces] == [sum(n for _, n, _ in pieces[:k]) for k in range(len(pieces))]
