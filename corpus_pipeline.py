@@ -20,7 +20,7 @@ from strata.sources.workspace import new_workspace
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return keep_good(docs)
+    return keep_good(docs, lang="lang")
 
 
 def exact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
