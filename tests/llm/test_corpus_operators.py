@@ -243,7 +243,7 @@ def test_the_pipeline_keeps_clean_texts_and_packs_each_once(spark, tmp_path):
     rng = random.Random(3)
     prose = lambda: " ".join(rng.choice(["the", "of", "and", "river", "stone", "walked", "quiet", "garden", "evening", "letter"]) + rng.choice("abcdefgh") * (rng.random() < 0.7) for _ in range(60))
     texts = [prose() for _ in range(6)]
-    made = [(k, x, "en", "s", len(x)) for k, x in enumerate([*texts, texts[0], "### $$$ " * 30, None])]
+    made = [(k, x, "en", "s", len(x or "")) for k, x in enumerate([*texts, texts[0], "### $$$ " * 30, None])]
     spark.createDataFrame(made, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in out} == set(range(6))
