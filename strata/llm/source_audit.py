@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from strata.sources.workspace import new_workspace
 
-#: Postings that a task holds before they leave as a run (some 150 MB), and bytes of a text that are
+#: Postings that a task holds before they leave as a run (some 250 MB), and bytes of a text that are
 #: split into terms at once.
-POSTINGS, SLICE = 500_000, 1 << 22
+POSTINGS, SLICE = 1_000_000, 1 << 22
 
 #: A term is a longest run of ASCII letters, of which A to Z are lower-cased, and other characters.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
