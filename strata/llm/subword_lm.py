@@ -183,6 +183,15 @@ class Lattice:
                 yield same[k : k + step], _characters([words[i] for i in same[k : k + step]])
 
 
+def _by_byte(codes: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: the upper ones, mostly zero, then compress well."""
+    return np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Numbers the words of each block of ``text, id, train`` rows."""
     for block, (texts, ids, train) in in_blocks(batches):
@@ -199,7 +208,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes.append(np.fromiter(map(place.__getitem__, words), "<u4", len(words)))
             lengths.append(len(words))
         found = pa.array(list(place), pa.binary()).cast(pa.string())
-        row = [block, np.concatenate(codes).tobytes(), lengths, train, sum(map(bool, train)), found, list(map(counts.__getitem__, place))]
+        row = [block, _by_byte(np.concatenate(codes)), lengths, train, sum(map(bool, train)), found, list(map(counts.__getitem__, place))]
         types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
         columns = [pa.ListArray.from_arrays([0, len(found)], found) if v is found else pa.array([v], t) for v, t in zip(row, types, strict=True)]
         yield pa.RecordBatch.from_arrays([pa.array([ids]), *columns], names=["ids", "block", "codes", "lengths", "train", "trained", "words", "counts"])
@@ -266,7 +275,7 @@ def score_documents(docs: DataFrame, train: Column, vocabulary_path: str, rounds
         for batch in batches:
             for k in range(len(batch)):
                 value = lambda name: batch.column(name)[k]
-                codes, lengths = np.frombuffer(value("codes").as_py(), "<u4"), value("lengths").values.to_numpy()
+                codes, lengths = _from_bytes(value("codes").as_py()), value("lengths").values.to_numpy()
                 c, cost = (values_of(value("found"), x) for x in ("c", "cost"))
                 doc = np.repeat(np.arange(len(lengths)), lengths)
                 total = lambda x: np.bincount(doc, x[codes], len(lengths))
