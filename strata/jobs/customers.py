@@ -17,6 +17,7 @@ from strata.operators.quality import arrival_lag, integrity_faults, status_trans
 from strata.operators.scd2 import repair_versions
 from strata.operators.sequence import number_in_time_order
 from strata.operators.snapshots import daily_counts
+from strata.operators.standardize import ONE_AT_SIGN, empty_unusable, standard_text
 from strata.plans import customer_dimension as cd
 from strata.sources.tables import VersionedTable, overwrite_table, table_scan
 from strata.sources.workspace import new_workspace
@@ -190,3 +191,23 @@ def daily_customers_by_status(spark: SparkSession, tables_dir: str) -> DataFrame
     path = f"{new_workspace(spark, 'customers_by_status')}/gold"
     overwrite_table(counts.select("snapshot_date", F.col("state").alias("status"), F.col("members").alias("customers")), path)
     return table_scan(spark, path)
+
+
+STATUSES = ["active", "inactive", "suspended", "closed"]
+
+
+def standardized_customer_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A clean silver table of the newest row of each customer. Unusable e-mail addresses and statuses are
+    emptied; as they came, they are kept with their customer in the table ``rejected`` beside it."""
+    root = new_workspace(spark, "standardized_customers")
+    newest = cd.latest_feed_rows(_feed(spark, tables_dir)).where(F.col(cd.KEY).isNotNull()).select(*cd.FEED_COLUMNS)
+    newest = newest.withColumns({"_email": F.col("email"), "_status": F.col("status")})
+    clean = newest.withColumns({c: standard_text(F.col(c), lower=c in ("email", "status")) for c in cd.TRACKED})
+    rules = [("email", F.col("email").rlike(ONE_AT_SIGN)), ("status", F.col("status").isin(STATUSES))]
+    empty_unusable(clean, rules).write.parquet(f"{root}/checked")
+    checked = table_scan(spark, f"{root}/checked")
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"_{c}").alias("value")) for c, _ in rules))).alias("v")
+    rejected = checked.where("rejected IS NOT NULL").select(cd.KEY, "rejected", values)
+    rejected.where("array_contains(split(rejected, ','), v.column_name)").select(cd.KEY, "v.*").write.parquet(f"{root}/rejected")
+    checked.drop("_email", "_status").write.parquet(f"{root}/silver")
+    return table_scan(spark, f"{root}/silver")

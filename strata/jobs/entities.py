@@ -126,3 +126,24 @@ def late_event_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     added = table_scan(spark, f"{root}/backfill")
     append_table(added, f"{root}/silver")
     return added
+
+
+def entity_activity_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold table of each entity's newest name, its number of versions and how active it was. Either side is
+    reduced to one row per entity before they meet."""
+    root = new_workspace(spark, "entity_activity")
+    ed.silver_events(_events(spark, tables_dir)).write.parquet(f"{root}/silver")
+    silver = table_scan(spark, f"{root}/silver")
+    entities = ed.apply_events(_dim(spark, tables_dir), silver).groupBy("id").agg(
+        F.max(F.struct("start_date", "name"))["name"].alias("name"), F.count(F.lit(1)).alias("versions")
+    )
+    days = ed.usable_silver(silver).groupBy("id", F.to_date("event_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last")
+    )
+    activity = days.groupBy("id").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("active_days"), F.min("first").alias("first_event"), F.max("last").alias("last_event")
+    )
+    none = F.lit(0).cast("long")
+    gold = entities.join(activity, "id", "left").withColumns({c: F.coalesce(c, none) for c in ("events", "active_days")})
+    overwrite_table(gold, f"{root}/gold")
+    return table_scan(spark, f"{root}/gold")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.common import AS_OF, read_table
 from strata.operators import maintenance as mt
+from strata.operators.profile import profile_tables
 from strata.operators.quality import hot_keys
 from strata.sources.appended import CompactingTable
 from strata.sources.workspace import new_workspace
@@ -79,3 +80,10 @@ def auto_compacted_appends(spark: SparkSession, tables_dir: str) -> DataFrame:
         table.append(spark.read.schema(events.drop("arrival_date").schema).parquet(folder))
         out.append((d, days[d], table.read().count(), table.small_files()))
     return spark.createDataFrame(out, "arrival_date date, rows_appended long, table_rows long, small_files long")
+
+
+def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank and distinct values of every column of the raw sources, and how many of the distinct
+    ones differ only in spelling: the quality check before bronze."""
+    names = ["source_records", "customer_feed", "event_log"]
+    return profile_tables({name: read_table(spark, tables_dir, name) for name in names})

@@ -21,7 +21,7 @@ partitions, and a batch rewrites only those that it touches. No step overwrites
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,6 +137,17 @@ def land_raw(layers: Layers, batch: DataFrame, run_id: int) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def land_and_advance(layers: Layers, source: DataFrame, name: str, wm_col: str, as_of: dt.datetime) -> DataFrame:
+    """Lands the rows above the stored watermark in raw, then stores the new one. Returns what landed."""
+    control = ensure_control(layers, None)
+    previous = watermark_value(control, name)
+    landed = land_raw(layers, incremental_extract(source, wm_col, previous), next_run_id(layers, as_of))
+    records, watermark = batch_measure_value(landed, "source_watermark", previous)
+    if records:
+        layers.control.write(watermark_advance(control, name, watermark, as_of))
+    return landed
+
+
 def landed_runs(layers: Layers, since: int = -1) -> list[int]:
     """Ids of the complete runs in raw from ``since`` on, oldest first."""
     markers = fs.glob_names(layers.spark, f"{layers.raw}/load_run=*/{MARKER}")
@@ -210,7 +221,7 @@ def append_run_log(layers: Layers, row: DataFrame) -> None:
 
 def run_incremental_load(
     layers: Layers,
-    source: DataFrame,
+    source: DataFrame | Callable[[], DataFrame],
     spec: LoadSpec,
     as_of: dt.datetime,
     control_seed: DataFrame | None = None,
@@ -220,12 +231,14 @@ def run_incremental_load(
     upkeep: Upkeep | None = None,
 ) -> LoadResult:
     """One watermark load of ``source`` through all layers (see the module docstring). The result
-    counts the landed rows above the stored watermark, those of a run that had stopped included."""
+    counts the landed rows above the stored watermark, those of a run that had stopped included. A
+    function as ``source`` is called within the run, so that a source that cannot be opened is logged."""
     spark = layers.spark
     as_of = utc(as_of)
     try:
         if run_id is None:
             run_id = next_run_id(layers, as_of)
+        source = source() if callable(source) else source
         control = ensure_control(layers, control_seed)
         previous = watermark_value(control, spec.name)
         unstored = unstored_runs(layers, control, spec.name)

@@ -160,6 +160,11 @@ class VersionedTable:
         v = max(complete) if version is None else version
         return self.spark.read.parquet(complete[v])
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all complete snapshots together, for tables whose snapshots add to each other."""
+        complete = self._complete()
+        return self.spark.read.parquet(*complete.values()) if complete else None
+
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Writes ``df`` as snapshot ``version`` (default: next id). An id that is already
         complete is left as it is. A folder left incomplete by a crashed attempt is not touched:

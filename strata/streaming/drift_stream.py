@@ -7,8 +7,10 @@ micro-batch into ``batch=<id>`` folders, rewritten whole if a batch is delivered
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources import fs
@@ -34,32 +36,41 @@ def ingest_widening(
     checkpoint: str,
     declared: T.StructType,
     options: dict[str, str] | None = None,
-) -> None:
+) -> int:
     """Ingests landing files, widening the stored schema whenever files bring new columns.
 
-    Rows are written under the widened schema (older files read NULL for new columns); the
-    widened schema is stored at ``schema_path`` so later runs start from it.
+    A micro-batch with new columns writes nothing: it stores the wider schema and stops the stream, which
+    is then started again and reads the same files under that schema. So every folder is written under
+    one schema (files without a column read NULL for it), and later runs start from the stored one.
+    Returns how often the stream was started again.
     """
+    widened: list[int] = []
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch)
         if not paths:
             return
-        schema = stored_schema(spark, schema_path) or declared
-        parts = []
-        for group in footer_groups(spark, paths):
-            df = spark.read.parquet(*group)
-            _, schema = schema_add_columns(df, schema)
-            parts.append(df)
-        rows = None
-        for df in parts:
-            aligned, _ = schema_add_columns(df, schema)
-            aligned = aligned.select(*schema.fieldNames())
-            rows = aligned if rows is None else rows.unionByName(aligned)
+        schema = wider = stored_schema(spark, schema_path) or declared
+        files = [spark.read.parquet(*group) for group in footer_groups(spark, paths)]
+        for df in files:
+            _, wider = schema_add_columns(df, wider)
+        if len(wider) > len(schema):
+            fs.write_text(spark, schema_path, wider.json())
+            widened.append(batch_id)
+            raise UnknownColumnsError([f.name for f in wider[len(schema):]])
+        rows = reduce(DataFrame.unionByName, [schema_add_columns(df, schema)[0] for df in files])
         rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id:012d}")
-        fs.write_text(spark, schema_path, schema.json())
 
-    run_foreach_batch(path_stream(spark, landing_glob, options=options), merge, checkpoint)
+    if stored_schema(spark, schema_path) is None:
+        fs.write_text(spark, schema_path, declared.json())
+    while True:
+        starts = len(widened)
+        try:
+            run_foreach_batch(path_stream(spark, landing_glob, options=options), write, checkpoint)
+            return starts
+        except StreamingQueryException:
+            if len(widened) == starts:  # it failed for another reason
+                raise
 
 
 def ingest_strict(

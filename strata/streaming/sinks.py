@@ -54,3 +54,11 @@ def run_foreach_batch(
     if wait and not processing_time:
         query.awaitTermination()
     return query
+
+
+def drain_and_stop(query: StreamingQuery) -> None:
+    """Stops a continuously running query once all input that has arrived is written. Input that comes
+    in the meantime is left to the next start; a micro-batch cut off by the stop is repeated there, and
+    readers of the table never see its half."""
+    query.processAllAvailable()
+    query.stop()
