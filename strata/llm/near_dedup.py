@@ -266,7 +266,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: st
     )
 
 
+def _number_rows(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``docs`` with ``__row``, which is the id. Where an id repeats (``__id``), one of its texts keeps it and the
+    others get a number over 2^62 made from id and text."""
+    path = new_workspace(docs.sparkSession, "repeated-ids")
+    own = F.xxhash64(F.col(id).cast("long"), text)
+    ids = docs.select(F.col(id).cast("long").alias("__id"), own.alias("own")).where("__id IS NOT NULL").groupBy("__id")
+    ids.agg(F.count("*").alias("n"), F.min("own").alias("__first")).where("n > 1").select("__id", "__first").write.parquet(path)
+    repeated = docs.sparkSession.read.schema("__id long, __first long").parquet(path)
+    keyed = docs.withColumns({"__row": F.col(id).cast("long"), "__own": own}).join(repeated, F.col("__row") == F.col("__id"), "left")
+    other = F.col("__own").bitwiseAND((1 << 62) - 1) + (1 << 62)
+    return keyed.withColumn("__row", F.when(F.col("__own") != F.col("__first"), other).otherwise(F.col("__row"))).drop("__own", "__first")
+
+
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, one of each group, with their own columns only."""
-    gone = near_duplicates(docs, shingle, percent, id, text).where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, docs[id] == gone["__gone"], "left_anti")
+    """The documents that stay, one of each group, with their own columns only.
+
+    Rows that share an id are told apart by their texts, so an id that repeats loses none of its other
+    texts. Of rows that agree in both, one stays."""
+    keyed = _number_rows(docs, id, text)
+    gone = near_duplicates(keyed, shingle, percent, "__row", text).where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
+    stay = keyed.join(gone, keyed["__row"] == gone["__gone"], "left_anti")
+    if keyed.where("__id IS NOT NULL").limit(1).count():
+        stay = stay.where("__id IS NULL").unionAll(stay.where("__id IS NOT NULL").dropDuplicates(["__row"]))
+    return stay.drop("__id", "__row")

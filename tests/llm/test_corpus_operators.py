@@ -219,14 +219,15 @@ def test_rows_without_or_with_the_same_id(spark):
     odd = spark.createDataFrame([(None, text), (None, None), (2, text), (2, text), (5, text)], "doc_id long, text string")
     kept = lambda df: sorted(str(r["doc_id"]) for r in df.collect())
     assert kept(exact_dedup.drop_duplicates(odd)) == ["2", "None"]  # one of the equal rows, and the null text
-    assert kept(near_dedup.drop_near_duplicates(odd)) == ["2", "2", "None", "None"]
+    assert kept(near_dedup.drop_near_duplicates(odd)) == ["2", "None", "None"]  # rows without an id are left alone
     assert substring_dedup.remove_repeated_passages(odd).where("n_removed = 0").count() == 3
     assert line_dedup.remove_repeated_lines(odd).count() == 5
 
 
 def test_a_repeated_id_loses_no_text_of_its_own(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "a  b"), (2, "own text"), (3, "c"), (3, "c")], "doc_id long, text string")
-    assert sorted(map(tuple, exact_dedup.drop_duplicates(docs).collect())) == [(1, "a b"), (2, "own text"), (3, "c")]
+    for drop in (exact_dedup.drop_duplicates, near_dedup.drop_near_duplicates):
+        assert sorted(map(tuple, drop(docs).collect())) == [(1, "a b"), (2, "own text"), (3, "c")]
 
 
 def test_prose_of_a_language_without_listed_words_is_kept(spark):
