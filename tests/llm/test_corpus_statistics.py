@@ -155,6 +155,11 @@ def test_sources_are_told_apart(docs, rows):
     assert len(got) == len(want) and set(got) == want and {r[2] for r in got} == {"pair", "term"}
 
 
+def test_totals_of_sources_are_not_worked_out_again_for_each_distance(docs):
+    plan = source_audit.audit_sources(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") <= 4 and "count(distinct" not in plan
+
+
 def test_full_memory_only_makes_more_runs():
     texts = pa.array(["a b a", "b c", "a", "d " * 3])
     batch = pa.RecordBatch.from_arrays([pa.array(["x"] * 4), pa.array(["s", "s", "t", "s"]), texts], names=["lang", "source", "text"])
