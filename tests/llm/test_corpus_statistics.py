@@ -124,6 +124,15 @@ def test_tokens_are_aligned(docs, rows):
     assert sorted((str(r[0]), *r[1:]) for r in got) == sorted(want)
 
 
+def test_looking_counts_up_frees_the_tokenizers(monkeypatch):
+    monkeypatch.setattr(token_alignment, "TokenPair", lambda *_: object())
+    monkeypatch.setattr(token_alignment.SparkFiles, "get", lambda name: name)
+    token_alignment._tokenizers("ranks", "pieces")
+    same, best = np.array([[3, 5, 2]]), np.array([[5, 4]])
+    assert list(token_alignment._look_up(same, best)(iter([]))) == []
+    assert token_alignment._tokenizers.cache_info().currsize == 0
+
+
 def test_sources_are_told_apart(docs, rows):
     found, holders, groups = defaultdict(Counter), defaultdict(Counter), set()
     for _, text, lang, source, *_ in rows:
