@@ -98,6 +98,17 @@ def test_scd2_versions_match_brute_force(spark, data):
     assert got == brute_scd2(rows)
 
 
+def test_scd2_versions_sort_the_log_once(spark):
+    log = spark.range(100).selectExpr("id % 9 AS k", "timestamp_seconds(id * 7 % 50) AS t", "id AS seq", "string(id % 3) AS v")
+    log = log.localCheckpoint()
+    whole = scd2_versions(log, ["k"], "t", ["seq"], ["v"], start_col="s", end_col="e")
+    split = scd2_versions(log, ["k"], "t", ["seq"], ["v"], start_col="s", end_col="e", bucket_seconds=10, hot_rows=11)
+    assert sorted(whole.collect()) == sorted(split.collect())  # one of the keys has 12 rows, the others 11
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Final Plan")[1].split("Initial Plan")[0] if "Final Plan" in plan else plan
+    assert final.count("Exchange hashpartitioning") <= 2  # one to count the keys and one to sort the log
+
+
 @SETTINGS
 @given(entries, st.integers(1, 4))
 def test_customer_history_independent_of_batching(spark, data, parts):
