@@ -154,6 +154,18 @@ def test_packing_places_every_token_once(docs):
     assert all(n <= 64 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_packing_remembers_few_words_between_tasks(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 60)
+    monkeypatch.setattr(packing, "LASTING_WORDS", 20)
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for k in range(50):
+        text = f"the and of, word{k} other{k}. more{k}"
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(tokenizer.known) <= 60
+    tokenizer.forget()
+    assert len(tokenizer.known) == 20 and "the" in tokenizer.known
+
+
 def test_languages(spark):
     rng = random.Random(3)
     words = {"en": "the of and that with house".split(), "de": "der die und nicht haus mit".split()}
